@@ -61,3 +61,20 @@ def top_k_per_group(
     """The first k rows of each group under ``order``, numbered 1..k in ``rank_col``."""
     w = Window.partitionBy(*group).orderBy(*order)
     return counts.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def competition_rank(counts: DataFrame, partition: list[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """Add the competition rank of ``value`` within ``partition`` to every row.
+
+    Ranks come from a histogram of values per partition (one row per distinct
+    value) joined back on (partition, value), so no single task has to sort all
+    the groups of a partition; only the small histogram is windowed.
+    """
+    hist = counts.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = hist.select(
+        *partition, value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_col)
+    )
+    return counts.join(ranks, on=[*partition, value], how="inner")
