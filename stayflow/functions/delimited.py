@@ -59,7 +59,7 @@ def paired_record(names: Column, values: Column, pad: bool) -> Column:
     width = n if pad else F.least(n, v)
     padded = F.transform(
         F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-        lambda i: F.coalesce(F.element_at(values, i), F.lit("")),
+        lambda i: F.coalesce(F.try_element_at(values, i), F.lit("")),
     )
     keys = F.slice(names, 1, width)
     vals = F.slice(padded, 1, width)
@@ -68,5 +68,5 @@ def paired_record(names: Column, values: Column, pad: bool) -> Column:
         distinct, lambda k: F.size(keys) - F.array_position(F.reverse(keys), k) + 1
     )
     return F.map_from_arrays(
-        distinct, F.transform(last_pos, lambda p: F.element_at(vals, p.cast("int")))
+        distinct, F.transform(last_pos, lambda p: F.try_element_at(vals, p.cast("int")))
     )

@@ -54,3 +54,18 @@ def encode_strings(names: list[str], values: list[Column]) -> Column:
 def string_schema(names: list[str]) -> T.StructType:
     """An all-string schema over ``names``, the form of every published message."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+
+
+def decode_search_columns(df: DataFrame, text: Column, keep: list[str] | None = None) -> DataFrame:
+    """Decode search messages into the 24 typed search columns.
+
+    Each field takes the member with exactly its name; a missing member, JSON
+    null, empty string or text that is not wholly valid for the column's type
+    gives null. A bad field never drops its row.
+    """
+    from stayflow.functions.values import typed_search_columns
+    from stayflow.schema import SEARCH_STRING_SCHEMA
+
+    keep = keep or []
+    decoded = df.select(*keep, decode_object(text, SEARCH_STRING_SCHEMA).alias("_msg"))
+    return decoded.select(*keep, *typed_search_columns(lambda name, i: F.col("_msg")[name]))
