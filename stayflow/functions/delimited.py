@@ -28,10 +28,10 @@ def strip_line_ending(line: Column) -> Column:
 def quoted_fields(line: Column, sep: Column) -> Column:
     """Fields of a line with double-quote quoting, unquoted; array<string>."""
     s = _quoted_regex_literal(sep)
-    field = F.concat(
-        F.lit('(?:^|'), s, F.lit(')("(?:[^"]|"")*"(?='), s, F.lit('|$)|(?:(?!'), s, F.lit(').)*)')
-    )
-    raw = F.regexp_extract_all(line, field, 1)
+    # Every field is matched together with the separator before it (the line is
+    # prefixed with one), so no match is empty and leading empty fields survive.
+    field = F.concat(s, F.lit('("(?:[^"]|"")*"(?='), s, F.lit('|$)|(?:(?!'), s, F.lit(').)*)'))
+    raw = F.regexp_extract_all(F.concat(sep, line), field, 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -53,20 +53,22 @@ def paired_record(names: Column, values: Column, pad: bool) -> Column:
     With ``pad`` a short line fills missing values with ``""`` and every name is
     present; without it the pairing stops at the shorter list. Values beyond the
     names are dropped. A repeated name keeps its last value at its first place.
+
+    Pass plain column references: parse the arrays into columns first, so the
+    parsing is not repeated inside the per-element functions.
     """
     n = F.size(names)
     v = F.size(values)
-    width = n if pad else F.least(n, v)
-    padded = F.transform(
-        F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-        lambda i: F.coalesce(F.try_element_at(values, i), F.lit("")),
-    )
-    keys = F.slice(names, 1, width)
-    vals = F.slice(padded, 1, width)
+    if pad:
+        keys = names
+        vals = F.slice(F.concat(values, F.array_repeat(F.lit(""), F.greatest(n - v, F.lit(0)))), 1, n)
+    else:
+        width = F.least(n, v)
+        keys = F.slice(names, 1, width)
+        vals = F.slice(values, 1, width)
     distinct = F.array_distinct(keys)
-    last_pos = F.transform(
-        distinct, lambda k: F.size(keys) - F.array_position(F.reverse(keys), k) + 1
-    )
-    return F.map_from_arrays(
+    last_pos = F.transform(distinct, lambda k: F.size(keys) - F.array_position(F.reverse(keys), k) + 1)
+    deduplicated = F.map_from_arrays(
         distinct, F.transform(last_pos, lambda p: F.try_element_at(vals, p.cast("int")))
     )
+    return F.when(F.size(distinct) == F.size(keys), F.map_from_arrays(keys, vals)).otherwise(deduplicated)
