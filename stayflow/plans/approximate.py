@@ -11,19 +11,25 @@ from stayflow.operators.sketches import misra_gries
 from stayflow.schema import HOTEL_KEY
 from stayflow.sources.tables import read_searches
 
-# HyperLogLog++ relative standard deviation: about 2,048 registers per group.
-DISTINCT_RSD = 0.03
+# log2 of the HLL sketch's register count (4,096 registers, about 1.6% standard
+# error); small sets are kept as exact coupon lists until they outgrow them.
+DISTINCT_LG_K = 12
 # Rank accuracy of the quantile sketches: rank error at most 1 / 1,000.
 QUANTILE_ACCURACY = 1000
 # Misra-Gries counters: estimates short by at most N / 1,001.
 HEAVY_HITTER_CAPACITY = 1000
 
 
-def approx_distinct_users_per_hotel(searches: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact rows and estimated distinct users per hotel, with a fixed-size sketch per group."""
+def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated distinct non-null values of ``col`` from a bounded HLL sketch (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+
+
+def approx_distinct_users_per_hotel(searches: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Exact rows and estimated distinct users per hotel, with a bounded sketch per group."""
     return searches.groupBy(*HOTEL_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        approx_distinct("user_id", lg_k).alias("approx_users"),
     )
 
 
