@@ -33,11 +33,15 @@ def kafka_source_options(bootstrap_servers: str, topic: str | None, batch: bool)
     return opts
 
 
-def _stream_glob(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream source needs a folder or a glob; a single file becomes a one-match glob."""
     if any(ch in path for ch in "*?[{"):
         return path
-    return f"{path[:-1]}[{path[-1]}]"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class TopicSource:
             opts = {**kafka_source_options(self.bootstrap_servers, self.topic, False), **self.options}
             return spark.readStream.format("kafka").options(**opts).load()
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**self.options)
-        return self._only_topic(reader.parquet(_stream_glob(self.recorded_path)))
+        return self._only_topic(reader.parquet(_stream_path(spark, self.recorded_path)))
 
 
 def record_id(df: DataFrame):
