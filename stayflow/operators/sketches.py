@@ -9,12 +9,19 @@ more than that share is guaranteed a counter.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Task-side functions of this module travel by value, so executors need not
+# have the package importable.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: dict, capacity: int) -> dict:
     """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest from all."""

@@ -9,16 +9,23 @@ session list is then emitted and replaces the previous one in the output.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Task-side functions of this module travel by value, so executors need not
+# have the package importable.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from stayflow.plans.topics import typed_messages
 from stayflow.sinks.epochs import read_latest, write_epoch
 from stayflow.sources.topic import TopicSource
