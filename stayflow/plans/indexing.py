@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.messages import decode_columns, payload_text, string_schema
+from stayflow.operators.parallelism import spread
 from stayflow.plans.topics import recorded_topic
 from stayflow.schema import SEARCH_FIELDS, SEARCH_INDEX
 from stayflow.sources.tables import read_table
@@ -22,7 +23,8 @@ def reconcile_index(documents: DataFrame, records: DataFrame, fields: list[str]
     fields; two nulls count as equal. One full outer join on the id.
     """
     schema = string_schema(fields)
-    docs = decode_columns(documents, F.col("source"), schema, keep=["doc_id"])
+    docs = decode_columns(spread(documents), F.col("source"), schema, keep=["doc_id"])
+    records = spread(records)
     recs = decode_columns(records.withColumn("doc_id", record_id(records)), payload_text(F.col("value")), schema,
                           keep=["doc_id"])
     d = docs.select("doc_id", F.lit(True).alias("_in_index"), *[F.col(c).alias(f"_d_{c}") for c in fields])

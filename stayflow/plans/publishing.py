@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.delimited import literal_fields, paired_record, quoted_fields
 from stayflow.functions.values import search_value_text
+from stayflow.operators.parallelism import spread
 from stayflow.schema import SEARCH_COLUMNS, SEARCH_TOPIC
 from stayflow.sinks.topic import TopicSink, publish
 from stayflow.sources.exports import data_lines, lines_with_files, read_exports
@@ -59,7 +60,7 @@ def literal_export_messages(files: DataFrame, lines: DataFrame) -> DataFrame:
 def search_messages(searches: DataFrame) -> DataFrame:
     """One message per search row: all 24 fields as strings in schema order, null as ``""``."""
     fields = [search_value_text(name, dtype).alias(name) for name, dtype in SEARCH_COLUMNS]
-    return searches.select(F.to_json(F.struct(*fields)).alias("value"))
+    return spread(searches).select(F.to_json(F.struct(*fields)).alias("value"))
 
 
 def _published(spark: SparkSession, label: str, messages: DataFrame, topic=None) -> DataFrame:

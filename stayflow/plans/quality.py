@@ -18,19 +18,24 @@ def dedupe_searches(searches: DataFrame) -> DataFrame:
 
 
 def search_column_profile(searches: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and distinct non-null values, one row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in SEARCH_FIELDS:
-        aggs.append(F.count(F.col(c)).alias(f"_nn_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d_{c}"))
-    wide = searches.agg(*aggs)
-    entries = ", ".join(f"'{c}', `_nn_{c}`, `_d_{c}`" for c in SEARCH_FIELDS)
-    long = wide.selectExpr("_rows", f"stack({len(SEARCH_FIELDS)}, {entries}) AS (column_name, _nn, distinct_values)")
-    return long.select(
-        "column_name",
-        F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col("_nn")).alias("nulls"),
-        "distinct_values",
+    """Per column: rows, nulls and distinct non-null values, one row per column.
+
+    Rows are unpivoted into narrow (column, value-as-text) pairs; the partial
+    aggregate de-duplicates them inside each task, so the shuffle carries at most
+    one row per distinct value per column per task.
+    """
+    names = SEARCH_FIELDS
+    entries = ", ".join(f"{i}, CAST(`{c}` AS STRING)" for i, c in enumerate(names))
+    pairs = searches.selectExpr(f"stack({len(names)}, {entries}) AS (_col, _value)")
+    per_value = pairs.groupBy("_col", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = per_value.groupBy("_col").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count("_value").alias("distinct_values"),
+    )
+    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_col") + 1)
+    return per_column.select(
+        label.alias("column_name"), F.col("rows").cast("long"), F.col("nulls").cast("long"), "distinct_values"
     )
 
 

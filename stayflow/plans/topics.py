@@ -17,6 +17,7 @@ from stayflow.functions.messages import (
     string_schema,
 )
 from stayflow.operators.ordered import max_before
+from stayflow.operators.parallelism import spread
 from stayflow.schema import SEARCH_FIELDS, SEARCH_TOPIC
 from stayflow.sinks.files import write_json_archive
 from stayflow.sources.tables import table_path
@@ -100,12 +101,12 @@ def discover_schema(records: DataFrame) -> T.StructType:
 
 def decode_messages(records: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """One row per record, columns from ``schema``; malformed payloads give all-null rows."""
-    return decode_columns(records, payload_text(F.col("value")), schema, keep)
+    return decode_columns(spread(records), payload_text(F.col("value")), schema, keep)
 
 
 def typed_messages(records: DataFrame) -> DataFrame:
     """Records holding one JSON object, decoded to typed search rows with partition and offset."""
-    objects = records.where(is_json_object(payload_text(F.col("value"))))
+    objects = spread(records).where(is_json_object(payload_text(F.col("value"))))
     return decode_search_columns(objects, payload_text(F.col("value")), keep=["partition", "offset"])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.delimited import strip_line_ending
+from stayflow.operators.parallelism import spread
 from stayflow.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def lines_with_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     meta = files.select("file_id", "sep", "topic", "path")
     return (
-        lines.join(meta, "file_id", "inner")
+        spread(lines).join(meta, "file_id", "inner")
         .join(headers, "file_id", "left")
         .withColumn("text", strip_line_ending(F.col("line")))
     )
