@@ -56,16 +56,21 @@ def string_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def decode_search_columns(df: DataFrame, text: Column, keep: list[str] | None = None) -> DataFrame:
-    """Decode search messages into the 24 typed search columns.
+def decode_search_columns(
+    df: DataFrame, text: Column, keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """Decode search messages into typed search columns (all 24, or just ``fields``).
 
     Each field takes the member with exactly its name; a missing member, JSON
     null, empty string or text that is not wholly valid for the column's type
-    gives null. A bad field never drops its row.
+    gives null. A bad field never drops its row. Naming ``fields`` parses only
+    those members.
     """
-    from stayflow.functions.values import typed_search_columns
-    from stayflow.schema import SEARCH_STRING_SCHEMA
+    from stayflow.functions.values import typed_value
+    from stayflow.schema import SEARCH_COLUMNS
 
     keep = keep or []
-    decoded = df.select(*keep, decode_object(text, SEARCH_STRING_SCHEMA).alias("_msg"))
-    return decoded.select(*keep, *typed_search_columns(lambda name, i: F.col("_msg")[name]))
+    wanted = [(n, t) for n, t in SEARCH_COLUMNS if fields is None or n in fields]
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in wanted])
+    decoded = df.select(*keep, decode_object(text, schema).alias("_msg"))
+    return decoded.select(*keep, *[typed_value(F.col("_msg")[n], t).alias(n) for n, t in wanted])

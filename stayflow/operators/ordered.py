@@ -23,10 +23,19 @@ def max_before(
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same partition with a smaller ``position``."""
     blocked = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)))
-    summary = blocked.groupBy(*partition, "_block").agg(F.max(value).alias("_block_max"))
+    block = Window.partitionBy(*partition, "_block")
+    # Both windows share one shuffle by (partition, block); the block summary is
+    # taken from the same shuffled rows (it keeps the block's last position too,
+    # so both branches shuffle the same columns and the exchange is reused).
+    with_local = blocked.select(
+        "*",
+        F.max(value).over(block.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)).alias("_local"),
+        F.max(value).over(block).alias("_block_max"),
+    )
+    summary = with_local.groupBy(*partition, "_block").agg(
+        F.max("_block_max").alias("_block_max"), F.max(position).alias("_last")
+    )
     earlier_blocks = Window.partitionBy(*partition).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*partition, "_block", F.max("_block_max").over(earlier_blocks).alias("_carry"))
-    in_block = Window.partitionBy(*partition, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = blocked.withColumn("_local", F.max(value).over(in_block))
     joined = with_local.join(carry, on=[*partition, "_block"], how="left")
-    return joined.withColumn(out, F.greatest("_carry", "_local")).drop("_block", "_carry", "_local")
+    return joined.withColumn(out, F.greatest("_carry", "_local")).drop("_block", "_carry", "_local", "_block_max")

@@ -104,15 +104,18 @@ def decode_messages(records: DataFrame, schema: T.StructType, keep: list[str] |
     return decode_columns(spread(records), payload_text(F.col("value")), schema, keep)
 
 
-def typed_messages(records: DataFrame) -> DataFrame:
-    """Records holding one JSON object, decoded to typed search rows with partition and offset."""
+def typed_messages(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Records holding one JSON object, decoded to typed search rows with partition and offset.
+
+    ``fields`` limits decoding to the named search columns.
+    """
     objects = spread(records).where(is_json_object(payload_text(F.col("value"))))
-    return decode_search_columns(objects, payload_text(F.col("value")), keep=["partition", "offset"])
+    return decode_search_columns(objects, payload_text(F.col("value")), keep=["partition", "offset"], fields=fields)
 
 
 def late_messages_report(records: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Records whose event time trails the latest earlier event time of their partition by more than the lag."""
-    typed = typed_messages(records).select("partition", "offset", "date_time").where(
+    typed = typed_messages(records, fields=["date_time"]).where(
         F.col("date_time").isNotNull()
     )
     with_max = max_before(typed, ["partition"], "offset", "date_time", "max_earlier")
