@@ -35,9 +35,11 @@ def test_lenient_dates_keep_rows(spark, sf001):
 
 
 def test_line_records_are_header_keyed_maps(spark, sf001):
-    rows = B.export_line_records_job(spark, sf001).limit(20).collect()
+    from stayflow.schema import SEARCH_FIELDS
+    rows = B.export_line_records_job(spark, sf001).limit(200).collect()
     assert rows and all(r.record for r in rows)
-    assert all(list(r.record)[0] == "date_time" for r in rows)
+    names = set(SEARCH_FIELDS) | {"export_batch"}
+    assert all("date_time" in r.record and set(r.record) <= names for r in rows)
 
 
 def test_payload_text_is_json(spark, sf001):
