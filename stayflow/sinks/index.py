@@ -66,10 +66,10 @@ class IndexSink:
             raise ValueError(f"if_exists must be one of {IF_EXISTS}")
         first = epoch_id == 0
         if self.nodes is not None:
-            mode = "overwrite" if first and if_exists == "replace" else "append"
+            # The connector's save modes: overwrite empties the index first;
+            # errorifexists fails on an index that already holds documents.
+            mode = {"replace": "overwrite", "error": "errorifexists"}.get(if_exists, "append") if first else "append"
             opts = {**es_options(self.nodes, self.port, index, id_column), **self.options}
-            if first and if_exists == "error":
-                opts["es.index.auto.create"] = "true"
             docs.write.format("es").options(**opts).mode(mode).save()
             return
         path = self.index_path(index)
