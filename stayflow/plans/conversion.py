@@ -53,7 +53,9 @@ def output_name(name: str) -> str:
     return name[: -len(".csv")] + ".parquet"
 
 
-def convert_file(spark: SparkSession, entry: Entry, readable_path: str, output_dir: str) -> tuple:
+def convert_file(
+    spark: SparkSession, entry: Entry, readable_path: str, output_dir: str, multi_line: bool = True
+) -> tuple:
     """Convert one file; returns its status row (path, status, rows, error)."""
     if entry.length == 0:
         return (entry.path, "failed", None, "empty file")
@@ -61,7 +63,7 @@ def convert_file(spark: SparkSession, entry: Entry, readable_path: str, output_d
         if has_invalid_utf8(spark, readable_path):
             return (entry.path, "failed", None, "invalid UTF-8")
         seen = Observation(f"rows-{entry.name}")
-        df = read_csv_inferred(spark, readable_path).observe(seen, F.count(F.lit(1)).alias("rows"))
+        df = read_csv_inferred(spark, readable_path, multi_line).observe(seen, F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{output_name(entry.name)}")
         return (entry.path, "converted", int(seen.get["rows"]), None)
     except Exception as exc:  # a bad file must not stop the folder
@@ -74,11 +76,15 @@ def convert_csv_folder(
     output_dir: str,
     since: dt.datetime | None = None,
     parallelism: int = 8,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Convert every candidate of ``input_dir`` into ``output_dir``; one status row per candidate.
 
     With ``since``, only candidates modified at or after it are processed; the
     outputs of older files are left in place and they are not reported.
+    ``parallelism`` files are converted at once. ``multi_line`` lets quoted
+    fields span lines; switching it off lets Spark split a large file over
+    many tasks, for files known to keep each record on one line.
     """
     make_dirs(spark, output_dir)
     todo = candidates(spark, input_dir, since)
@@ -91,7 +97,7 @@ def convert_csv_folder(
     copy_files(spark, copies)
     readable.update(dict(copies))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        statuses = list(pool.map(lambda e: convert_file(spark, e, readable[e.path], output_dir), todo))
+        statuses = list(pool.map(lambda e: convert_file(spark, e, readable[e.path], output_dir, multi_line), todo))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 

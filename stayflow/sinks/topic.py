@@ -53,12 +53,18 @@ class TopicSink:
             out.write.mode("append").options(**self.options).parquet(self.recorded_path)
 
 
-def publish(messages: DataFrame, sink: TopicSink, topic: str | Column | None = None) -> int:
+def publish(
+    messages: DataFrame, sink: TopicSink, topic: str | Column | None = None, partitions: int | None = None
+) -> int:
     """Publish ``messages`` (a ``value`` column, plus ``topic`` unless given) and return how many were sent.
 
     The count comes from an observation on the write's own pass, so the input
     is scanned once; a failed write raises before any count is reported.
+    ``partitions`` sets how many tasks produce in parallel (by default, one per
+    input split).
     """
+    if partitions is not None:
+        messages = messages.repartition(partitions)
     if topic is not None:
         messages = messages.withColumn("topic", topic if isinstance(topic, Column) else F.lit(topic))
     seen = Observation("published")

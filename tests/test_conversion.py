@@ -56,3 +56,9 @@ def test_rerun_replaces_output(spark, scratch):
     got = statuses(convert_csv_folder(spark, f"file:{scratch}/in", f"file:{scratch}/out"))
     assert got == {"x.csv": ("converted", 2, True)}
     assert spark.read.parquet(f"{scratch}/out/x.parquet").count() == 2
+
+
+def test_single_line_mode_splits_records_at_newlines(spark, scratch):
+    write(f"{scratch}/in/q.csv", b'a,b\n"x","y"\n1,2\n')
+    got = statuses(convert_csv_folder(spark, f"file:{scratch}/in", f"file:{scratch}/out", multi_line=False))
+    assert got == {"q.csv": ("converted", 2, True)}

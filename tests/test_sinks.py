@@ -58,3 +58,10 @@ def test_publish_counts_after_write(spark, scratch):
     back = TopicSource(topic="t", recorded_path=path).read(spark)
     assert sorted(r.value.decode() for r in back.collect()) == ["x", "y", "y"]
     assert back.where("key IS NOT NULL").count() == 0
+
+
+def test_publish_with_partition_count(spark, scratch):
+    df = spark.createDataFrame([(str(i),) for i in range(20)], "value string")
+    path = f"{scratch}/topic"
+    assert publish(df, TopicSink(recorded_path=path), topic="t", partitions=4) == 20
+    assert TopicSource(topic="t", recorded_path=path).read(spark).count() == 20
