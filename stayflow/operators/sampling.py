@@ -2,9 +2,10 @@
 
 Every row draws a seeded uniform key; a stratum's sample is its q rows with the
 smallest keys. The key range of each stratum is cut into buckets of about
-``rows_per_bucket`` rows: buckets wholly below the q-th key are kept without any
-sorting, and only the one bucket holding the cut-off is ranked. No task ever
-sorts more than one bucket, however large a stratum is.
+``rows_per_bucket`` rows, and a narrow pass counts the rows per bucket. Only
+rows of the buckets that reach into the quota are kept for ranking, and they are
+ranked within their bucket; no task ever sorts more than one bucket, however
+large a stratum is.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayflow.operators.joins import small_side
+
 
 def stratified_sample(
     df: DataFrame,
@@ -29,32 +32,33 @@ def stratified_sample(
     cols = df.columns
     keyed = df.withColumn("_u", F.rand(seed))
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(
+    sizes = small_side(sizes.select(
         F.col(stratum).alias("_s"),
-        "_n",
         quota(F.col("_n")).cast("long").alias("_q"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).cast("long").alias("_b"),
-    )
+    ))
     tagged = keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_s"]), "inner").withColumn(
         "_bucket", F.least(F.floor(F.col("_u") * F.col("_b")), F.col("_b") - 1)
     )
+    # Narrow pass: rows per bucket, and how many rows of the stratum lie in earlier buckets.
     buckets = tagged.groupBy("_s", "_bucket").agg(F.count(F.lit(1)).alias("_in"), F.first("_q").alias("_q"))
     earlier = Window.partitionBy("_s").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before", F.coalesce(F.sum("_in").over(earlier), F.lit(0))).where(
         F.col("_before") < F.col("_q")
     )
+    # Wide pass: only rows of buckets that reach into the quota; each such bucket
+    # holds about rows_per_bucket rows, and only those are ranked.
+    reaching = small_side(buckets.select(F.col("_s").alias("_bs"), F.col("_bucket").alias("_bb"), "_before"))
     candidates = tagged.join(
-        buckets.select("_s", "_bucket", "_before", "_in"),
-        on=[tagged["_s"].eqNullSafe(buckets["_s"]), tagged["_bucket"] == buckets["_bucket"]],
+        reaching,
+        on=[tagged["_s"].eqNullSafe(F.col("_bs")), tagged["_bucket"] == F.col("_bb")],
         how="inner",
-    ).drop(buckets["_s"]).drop(buckets["_bucket"])
-    whole = candidates.where(F.col("_before") + F.col("_in") <= F.col("_q"))
-    boundary = candidates.where(F.col("_before") + F.col("_in") > F.col("_q"))
+    )
     in_bucket = Window.partitionBy("_s", "_bucket").orderBy("_u")
-    cut = boundary.withColumn("_r", F.row_number().over(in_bucket)).where(
+    kept = candidates.withColumn("_r", F.row_number().over(in_bucket)).where(
         F.col("_before") + F.col("_r") <= F.col("_q")
     )
-    return whole.select(*cols).unionByName(cut.select(*cols))
+    return kept.select(*cols)
 
 
 def one_percent_with_floor(fraction: float = 0.01, floor: int = 10):
