@@ -82,10 +82,12 @@ def read_month_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def search_export_typed_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed search rows from every non-empty data line of the delimited exports."""
     return search_export_typed_scan(*read_exports(spark, tables_dir))
 
 
 def search_export_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the exports in one write (clean typed rows, rejected lines); return the rejected lines with reasons."""
     _, rejected = validate_exports(*read_exports(spark, tables_dir), new_work_dir(spark, "export-validation"))
     return rejected
 

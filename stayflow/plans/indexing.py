@@ -40,5 +40,6 @@ def reconcile_index(documents: DataFrame, records: DataFrame, fields: list[str]
 
 
 def index_topic_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on which the search index and the search topic disagree: missing, stale or changed."""
     documents = read_table(spark, tables_dir, "index_documents").where(F.col("index_name") == SEARCH_INDEX)
     return reconcile_index(documents, recorded_topic(tables_dir).read(spark))

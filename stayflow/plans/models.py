@@ -86,6 +86,7 @@ def booking_propensity(searches: DataFrame, model_path: str, cutoff: dt.datetime
 
 
 def booking_propensity_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the booking model on searches before mid-2014, save it, and score the later rows."""
     return booking_propensity(read_searches(spark, tables_dir), new_work_dir(spark, "booking-model"))
 
 
@@ -162,6 +163,7 @@ def hotel_cluster_prediction(searches: DataFrame, cutoff: dt.datetime = CUTOFF)
 
 
 def hotel_cluster_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five predicted hotel clusters for every booking from mid-2014 on."""
     return hotel_cluster_prediction(read_searches(spark, tables_dir))
 
 
@@ -194,4 +196,5 @@ def recommend_clusters(searches: DataFrame, k: int = 5, rank: int = 8, seed: int
 
 
 def user_hotel_cluster_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five recommended hotel clusters per user from implicit-feedback ALS over all searches and bookings."""
     return recommend_clusters(read_searches(spark, tables_dir))

@@ -71,14 +71,17 @@ def _published(spark: SparkSession, label: str, messages: DataFrame, topic=None)
 
 
 def csv_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every data line of the exports, parsed with quoting, as a JSON message to its file's topic."""
     return _published(spark, "published-exports", export_messages(*read_exports(spark, tables_dir)))
 
 
 def csv_to_topic_literal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every line after the header, split literally on the separator, as a JSON message to its file's topic."""
     return _published(spark, "published-lines", literal_export_messages(*read_exports(spark, tables_dir)))
 
 
 def searches_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the typed search log as JSON messages of strings to the search topic."""
     published = _published(spark, "published-searches", search_messages(read_searches(spark, tables_dir)),
                            topic=SEARCH_TOPIC)
     return published.select("value")

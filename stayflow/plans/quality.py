@@ -64,16 +64,19 @@ def split_by_stay_dates(searches: DataFrame, path: str) -> tuple[DataFrame, Data
 
 
 def dedupe_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each distinct search row once as a table and return it."""
     path = new_work_dir(spark, "distinct-searches")
     dedupe_searches(read_searches(spark, tables_dir)).write.parquet(path)
     return spark.read.schema(SEARCH_SCHEMA).parquet(path)
 
 
 def search_column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the search log."""
     return search_column_profile(read_searches(spark, tables_dir))
 
 
 def invalid_stay_dates_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the search log by stay dates in one write; return the quarantined rows with their reason."""
     path = new_work_dir(spark, "stay-dates")
     _, quarantined = split_by_stay_dates(read_searches(spark, tables_dir), path)
     return quarantined

@@ -128,24 +128,29 @@ def late_messages_report(records: DataFrame, max_lag_seconds: int = 3600) -> Dat
 # ---- runners --------------------------------------------------------------------------
 
 def topic_offset_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, offset range and broker-time range of every topic partition."""
     return topic_offset_ranges(recorded_topic(tables_dir, topic=None).read(spark))
 
 
 def message_duplicates_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads published more than once to a topic, with their copies and first position."""
     return message_duplicates_report(recorded_topic(tables_dir, topic=None).read(spark))
 
 
 def malformed_message_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every record whose payload is not one JSON object, with its reason and payload, to a quarantine; return (topic, partition, offset, reason)."""
     path = new_work_dir(spark, "malformed-messages")
     malformed_messages(recorded_topic(tables_dir, topic=None).read(spark)).write.parquet(path)
     return spark.read.parquet(path).drop("value")
 
 
 def topic_schema_discovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys of the search topic's first well-formed message, each typed as string."""
     return discovered_fields(recorded_topic(tables_dir).read(spark))
 
 
 def typed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the search topic into typed search rows, write them as a table and return it."""
     path = new_work_dir(spark, "typed-messages")
     typed = typed_messages(recorded_topic(tables_dir).read(spark))
     typed.write.parquet(path)
@@ -153,6 +158,7 @@ def typed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose event time trails earlier event times of their partition by more than an hour."""
     return late_messages_report(recorded_topic(tables_dir).read(spark))
 
 
@@ -168,6 +174,7 @@ def topic_to_json_batch(spark: SparkSession, source: TopicSource, schema: T.Stru
 
 
 def topic_to_json_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive a snapshot of the search topic as JSON lines under the 24-field string schema."""
     return topic_to_json_batch(
         spark, recorded_topic(tables_dir), string_schema(SEARCH_FIELDS), new_work_dir(spark, "json-archive")
     )

@@ -30,6 +30,7 @@ def search_message_schema() -> T.StructType:
 
 
 def topic_to_json_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the search topic into a checkpointed JSON archive until caught up; return the archive."""
     base = new_work_dir(spark, "json-stream")
     schema = search_message_schema()
     query = AR.start_json_archive(spark, recorded_topic(tables_dir), schema, f"{base}/archive",
@@ -39,6 +40,7 @@ def topic_to_json_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_to_index_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discover the schema, stream the search topic into the index until caught up; return the index's documents."""
     base = new_work_dir(spark, "index-stream")
     sink = IndexSink(root=f"{base}/indexes")
     source = recorded_topic(tables_dir)
@@ -51,6 +53,7 @@ def topic_to_index_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_hotel_running_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running message counts per hotel from the topic stream, once caught up."""
     base = new_work_dir(spark, "hotel-counts-stream")
     run_to_end(AG.start_hotel_running_counts(spark, recorded_topic(tables_dir), f"{base}/counts",
                                              f"{base}/checkpoint", AVAILABLE_NOW))
@@ -58,6 +61,7 @@ def stream_hotel_running_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_hourly_search_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and bookings per event-time hour from the topic stream, once caught up."""
     base = new_work_dir(spark, "hourly-stream")
     run_to_end(AG.start_hourly_search_counts(spark, recorded_topic(tables_dir), f"{base}/hours",
                                              f"{base}/checkpoint", AVAILABLE_NOW))
@@ -65,6 +69,7 @@ def stream_hourly_search_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_domestic_country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running domestic searches per user country from the topic stream, once caught up."""
     base = new_work_dir(spark, "domestic-stream")
     run_to_end(AG.start_domestic_country_counts(spark, recorded_topic(tables_dir), f"{base}/counts",
                                                 f"{base}/checkpoint", AVAILABLE_NOW))
@@ -72,6 +77,7 @@ def stream_domestic_country_counts_job(spark: SparkSession, tables_dir: str) ->
 
 
 def stream_top_hotels_for_couples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The couples ranking refreshed after every micro-batch; the last ranking once caught up."""
     base = new_work_dir(spark, "couples-stream")
     run_to_end(AG.start_top_hotels_for_couples(spark, recorded_topic(tables_dir), f"{base}/counts",
                                                f"{base}/ranking", f"{base}/checkpoint", trigger=AVAILABLE_NOW))
@@ -79,6 +85,7 @@ def stream_top_hotels_for_couples_job(spark: SparkSession, tables_dir: str) -> D
 
 
 def stream_approx_distinct_users_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and estimated distinct users per event-time day from the topic stream."""
     base = new_work_dir(spark, "daily-users-stream")
     run_to_end(AG.start_approx_distinct_users_per_day(spark, recorded_topic(tables_dir), f"{base}/days",
                                                       f"{base}/checkpoint", AVAILABLE_NOW))
@@ -86,6 +93,7 @@ def stream_approx_distinct_users_per_day_job(spark: SparkSession, tables_dir: st
 
 
 def stream_dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct payload of the topic stream archived once."""
     base = new_work_dir(spark, "dedup-stream")
     run_to_end(AR.start_distinct_payloads(spark, recorded_topic(tables_dir), f"{base}/payloads",
                                           f"{base}/checkpoint", AVAILABLE_NOW))
@@ -93,6 +101,7 @@ def stream_dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_validated_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed archive of decodable records beside a quarantine of the others; return the archive."""
     base = new_work_dir(spark, "validated-stream")
     run_to_end(AR.start_validated_archive(spark, recorded_topic(tables_dir), f"{base}/archive",
                                           f"{base}/quarantine", f"{base}/checkpoint", AVAILABLE_NOW))
@@ -100,6 +109,7 @@ def stream_validated_archive_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User sessions split by thirty-minute gaps, maintained over the topic stream."""
     base = new_work_dir(spark, "sessions-stream")
     run_to_end(start_user_sessions(spark, recorded_topic(tables_dir), f"{base}/sessions",
                                    f"{base}/checkpoint", trigger=AVAILABLE_NOW))
