@@ -10,7 +10,6 @@ more than that share is guaranteed a counter.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd

@@ -114,3 +114,13 @@ def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(start_user_sessions(spark, recorded_topic(tables_dir), f"{base}/sessions",
                                    f"{base}/checkpoint", trigger=AVAILABLE_NOW))
     return read_sessions(spark, f"{base}/sessions")
+
+
+def stream_late_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late messages flagged from the topic stream with one running maximum per partition."""
+    from stayflow.streaming.lateness import read_late_messages, start_late_messages
+
+    base = new_work_dir(spark, "late-stream")
+    run_to_end(start_late_messages(spark, recorded_topic(tables_dir), f"{base}/late", f"{base}/checkpoint",
+                                   trigger=AVAILABLE_NOW))
+    return read_late_messages(spark, f"{base}/late")

@@ -70,3 +70,11 @@ def test_dedup_across_batches(spark, split_topic, sf001, tmp_path):
     got = bag(spark.read.parquet(str(tmp_path / "d")))
     records = TP.recorded_topic(sf001).read(spark).where(F.col("value").isNotNull())
     assert got == bag(records.select(F.col("value").cast("string")).distinct())
+
+
+def test_late_messages_across_batches(spark, split_topic, sf001, tmp_path):
+    from stayflow.streaming.lateness import read_late_messages, start_late_messages
+    run_to_end(start_late_messages(spark, source(split_topic), str(tmp_path / "l"), str(tmp_path / "lc"),
+                                   trigger=ONCE_EACH))
+    want = TP.late_messages_report(TP.recorded_topic(sf001).read(spark))
+    assert bag(read_late_messages(spark, str(tmp_path / "l"))) == bag(want)

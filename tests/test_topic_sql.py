@@ -39,3 +39,9 @@ def test_reconciliation_matches_sql(spark, data_root, folder):
     from stayflow.plans.indexing import index_topic_reconciliation_job
     tables = f"{data_root}/{folder}"
     assert_same(index_topic_reconciliation_job(spark, tables), tables, S.INDEX_TOPIC_RECONCILIATION_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_late_messages_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(R.stream_late_messages_report_job(spark, tables), tables, S.LATE_MESSAGES_REPORT_SQL)
