@@ -30,7 +30,7 @@ def top_hotels_for_couples(searches: DataFrame, k: int = 3) -> DataFrame:
 
 
 def domestic_country_counts(searches: DataFrame) -> DataFrame:
-    """Domestic rows per user country; bookings are not tested, as the project does."""
+    """Domestic rows per user country; searches and bookings both count (is_booking is not tested)."""
     return group_count(searches.where(is_domestic(searches)), ["user_location_country"])
 
 

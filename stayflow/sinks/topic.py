@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Producer settings the project's publisher used: 500 ms linger, 1,638,400-byte
+# Default producer settings: 500 ms linger, 1,638,400-byte
 # batches, a 335,544,320-byte buffer and snappy compression.
 PRODUCER_TUNING = {
     "kafka.linger.ms": "500",

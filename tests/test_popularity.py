@@ -32,7 +32,7 @@ def test_matches_reference_sql(spark, data_root, job, sql, folder):
     assert_same(job(spark, tables), tables, sql)
 
 
-# The project's own 99-row sample, reduced to the seven columns the rankings read:
+# Golden sample: 99 search rows reduced to the seven columns the rankings read, as
 # (user country, adults, children, is_booking, hotel continent, country, market, rows).
 SAMPLE_TALLY = [
     (195, 2, 0, 0, 0, 195, 185, 1), (195, 2, 0, 1, 0, 195, 185, 1),
