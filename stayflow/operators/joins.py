@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.workspace import work_root
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder; mark it for broadcast when it
     holds at most ``max_rows`` rows, else leave it to a shuffle join."""
+    work_root(df.sparkSession)  # fails clearly when no shared checkpoint folder is set
     stored = df.checkpoint(eager=True)
     if stored.count() <= max_rows:
         return F.broadcast(stored)

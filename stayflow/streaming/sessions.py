@@ -3,8 +3,10 @@
 Per user, checkpointed state holds the user's sessions as parallel arrays
 (start, end, searches, bookings), never the raw rows. A micro-batch merges
 its rows into them by event time: a late row joins, extends or bridges
-sessions exactly as if all rows had arrived in order. The user's whole
-session list is then emitted and replaces the previous one in the output.
+sessions exactly as if all rows had arrived in order. Only sessions that are
+new or changed are emitted, plus a tombstone for each session start that no
+longer exists (absorbed by a merge or moved earlier), so a very active user
+costs output proportional to what changed, not to the user's history.
 """
 
 from __future__ import annotations
@@ -51,8 +53,11 @@ _EMIT = T.StructType([
     T.StructField("end_s", T.LongType()),
     T.StructField("searches", T.LongType()),
     T.StructField("bookings", T.LongType()),
+    T.StructField("deleted", T.BooleanType()),
 ])
 
+_STORED = T.StructType([*SESSION_SCHEMA.fields, T.StructField("deleted", T.BooleanType())])
+
 
 def merge_sessions(starts, ends, searches, bookings, gap_seconds: int):
     """Merge intervals (sorted or not) whose gaps are at most ``gap_seconds``; returns four lists."""
@@ -77,6 +82,7 @@ def _updater(gap_seconds: int):
         starts, ends, searches, bookings = [], [], [], []
         if state.exists:
             starts, ends, searches, bookings = (list(x) for x in state.get)
+        before = set(zip(starts, ends, searches, bookings))
         for pdf in batches:
             t = pdf["t"].astype("int64").tolist()
             starts += t
@@ -85,10 +91,12 @@ def _updater(gap_seconds: int):
             bookings += pdf["booked"].astype("int64").tolist()
         merged = merge_sessions(starts, ends, searches, bookings, gap_seconds)
         state.update(tuple(merged))
-        yield pd.DataFrame({
-            "user_id": [key[0]] * len(merged[0]),
-            "start_s": merged[0], "end_s": merged[1], "searches": merged[2], "bookings": merged[3],
-        })
+        after = list(zip(*merged))
+        changed = [s for s in after if s not in before]
+        gone = {s[0] for s in before} - {s[0] for s in after}
+        out = [(key[0], s, e, n, b, False) for s, e, n, b in changed]
+        out += [(key[0], s, s, 0, 0, True) for s in sorted(gone)]
+        yield pd.DataFrame(out, columns=[f.name for f in _EMIT.fields])
 
     return update
 
@@ -113,7 +121,7 @@ def start_user_sessions(spark: SparkSession, source: TopicSource, path: str, che
             "user_id",
             F.timestamp_seconds("start_s").alias("session_start"),
             F.timestamp_seconds("end_s").alias("session_end"),
-            "searches", "bookings",
+            "searches", "bookings", "deleted",
         )
         write_epoch(out, epoch_id, path)
 
@@ -122,5 +130,6 @@ def start_user_sessions(spark: SparkSession, source: TopicSource, path: str, che
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Current sessions: for each user, the session list of the user's latest update."""
-    return read_latest(spark, path, SESSION_SCHEMA, ["user_id"])
+    """Current sessions: the latest version of each (user, session start), tombstones dropped."""
+    latest = read_latest(spark, path, _STORED, ["user_id", "session_start"])
+    return latest.where(~F.col("deleted")).select(*SESSION_SCHEMA.names)
