@@ -22,7 +22,7 @@ from stayflow.schema import SEARCH_FIELDS, SEARCH_TOPIC
 from stayflow.sinks.files import write_json_archive
 from stayflow.sources.tables import table_path
 from stayflow.sources.topic import TopicSource
-from stayflow.workspace import new_work_dir
+from stayflow.workspace import new_work_dir, work_root
 
 
 def recorded_topic(tables_dir: str, topic: str | None = SEARCH_TOPIC, **options: str) -> TopicSource:
@@ -118,6 +118,10 @@ def late_messages_report(records: DataFrame, max_lag_seconds: int = 3600) -> Dat
     typed = typed_messages(records, fields=["date_time"]).where(
         F.col("date_time").isNotNull()
     )
+    # The running maximum reads its input twice (block summaries and rows); the
+    # narrow decoded rows are stored once so payloads are parsed only once.
+    work_root(records.sparkSession)
+    typed = typed.checkpoint(eager=True)
     with_max = max_before(typed, ["partition"], "offset", "date_time", "max_earlier")
     lag = F.unix_seconds(F.col("max_earlier")) - F.unix_seconds(F.col("date_time"))
     return with_max.where(lag > max_lag_seconds).select(
