@@ -51,7 +51,8 @@ class TopicSource:
     ``bootstrap_servers`` selects Kafka; ``recorded_path`` selects Parquet rows
     shaped like Kafka records (a file, folder or glob). ``topic`` None means
     every topic. ``options`` pass through to the reader (for example
-    ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``).
+    ``maxOffsetsPerTrigger``, ``maxFilesPerTrigger`` or ``minPartitions``, which
+    a recorded stream honours by spreading each micro-batch over that many tasks).
     """
 
     topic: str | None
@@ -79,8 +80,13 @@ class TopicSource:
         if self.bootstrap_servers is not None:
             opts = {**kafka_source_options(self.bootstrap_servers, self.topic, False), **self.options}
             return spark.readStream.format("kafka").options(**opts).load()
-        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**self.options)
-        return self._only_topic(reader.parquet(_stream_path(spark, self.recorded_path)))
+        # Like the Kafka source's minPartitions, spread each micro-batch's records
+        # over at least that many tasks before they are decoded.
+        options = dict(self.options)
+        min_partitions = options.pop("minPartitions", None)
+        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**options)
+        records = self._only_topic(reader.parquet(_stream_path(spark, self.recorded_path)))
+        return records.repartition(int(min_partitions)) if min_partitions else records
 
 
 def record_id(df: DataFrame):

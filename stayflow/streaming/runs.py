@@ -24,6 +24,11 @@ from stayflow.workspace import new_work_dir
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def topic_stream(spark: SparkSession, tables_dir: str):
+    """The recorded search topic as a stream source, each micro-batch spread over all cores."""
+    return recorded_topic(tables_dir, minPartitions=str(spark.sparkContext.defaultParallelism))
+
+
 def search_message_schema() -> T.StructType:
     """The supplied archive schema: the 24 search fields, all strings."""
     return string_schema(SEARCH_FIELDS)
@@ -33,7 +38,7 @@ def topic_to_json_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the search topic into a checkpointed JSON archive until caught up; return the archive."""
     base = new_work_dir(spark, "json-stream")
     schema = search_message_schema()
-    query = AR.start_json_archive(spark, recorded_topic(tables_dir), schema, f"{base}/archive",
+    query = AR.start_json_archive(spark, topic_stream(spark, tables_dir), schema, f"{base}/archive",
                                   f"{base}/checkpoint", AVAILABLE_NOW)
     run_to_end(query)
     return AR.read_json_archive(spark, f"{base}/archive", schema)
@@ -43,7 +48,7 @@ def topic_to_index_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Discover the schema, stream the search topic into the index until caught up; return the index's documents."""
     base = new_work_dir(spark, "index-stream")
     sink = IndexSink(root=f"{base}/indexes")
-    source = recorded_topic(tables_dir)
+    source = topic_stream(spark, tables_dir)
     from stayflow.plans.topics import discover_schema
     schema = discover_schema(source.read(spark))
     query = start_topic_to_index(spark, source, sink, SEARCH_INDEX, f"{base}/checkpoint", schema=schema,
@@ -55,7 +60,7 @@ def topic_to_index_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_hotel_running_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running message counts per hotel from the topic stream, once caught up."""
     base = new_work_dir(spark, "hotel-counts-stream")
-    run_to_end(AG.start_hotel_running_counts(spark, recorded_topic(tables_dir), f"{base}/counts",
+    run_to_end(AG.start_hotel_running_counts(spark, topic_stream(spark, tables_dir), f"{base}/counts",
                                              f"{base}/checkpoint", AVAILABLE_NOW))
     return AG.read_hotel_counts(spark, f"{base}/counts")
 
@@ -63,7 +68,7 @@ def stream_hotel_running_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 def stream_hourly_search_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches and bookings per event-time hour from the topic stream, once caught up."""
     base = new_work_dir(spark, "hourly-stream")
-    run_to_end(AG.start_hourly_search_counts(spark, recorded_topic(tables_dir), f"{base}/hours",
+    run_to_end(AG.start_hourly_search_counts(spark, topic_stream(spark, tables_dir), f"{base}/hours",
                                              f"{base}/checkpoint", AVAILABLE_NOW))
     return AG.read_hourly_counts(spark, f"{base}/hours")
 
@@ -71,7 +76,7 @@ def stream_hourly_search_counts_job(spark: SparkSession, tables_dir: str) -> Dat
 def stream_domestic_country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running domestic searches per user country from the topic stream, once caught up."""
     base = new_work_dir(spark, "domestic-stream")
-    run_to_end(AG.start_domestic_country_counts(spark, recorded_topic(tables_dir), f"{base}/counts",
+    run_to_end(AG.start_domestic_country_counts(spark, topic_stream(spark, tables_dir), f"{base}/counts",
                                                 f"{base}/checkpoint", AVAILABLE_NOW))
     return AG.read_domestic_counts(spark, f"{base}/counts")
 
@@ -79,7 +84,7 @@ def stream_domestic_country_counts_job(spark: SparkSession, tables_dir: str) ->
 def stream_top_hotels_for_couples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The couples ranking refreshed after every micro-batch; the last ranking once caught up."""
     base = new_work_dir(spark, "couples-stream")
-    run_to_end(AG.start_top_hotels_for_couples(spark, recorded_topic(tables_dir), f"{base}/counts",
+    run_to_end(AG.start_top_hotels_for_couples(spark, topic_stream(spark, tables_dir), f"{base}/counts",
                                                f"{base}/ranking", f"{base}/checkpoint", trigger=AVAILABLE_NOW))
     return AG.read_latest_ranking(spark, f"{base}/ranking")
 
@@ -87,7 +92,7 @@ def stream_top_hotels_for_couples_job(spark: SparkSession, tables_dir: str) -> D
 def stream_approx_distinct_users_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and estimated distinct users per event-time day from the topic stream."""
     base = new_work_dir(spark, "daily-users-stream")
-    run_to_end(AG.start_approx_distinct_users_per_day(spark, recorded_topic(tables_dir), f"{base}/days",
+    run_to_end(AG.start_approx_distinct_users_per_day(spark, topic_stream(spark, tables_dir), f"{base}/days",
                                                       f"{base}/checkpoint", AVAILABLE_NOW))
     return AG.read_daily_users(spark, f"{base}/days")
 
@@ -95,7 +100,7 @@ def stream_approx_distinct_users_per_day_job(spark: SparkSession, tables_dir: st
 def stream_dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct payload of the topic stream archived once."""
     base = new_work_dir(spark, "dedup-stream")
-    run_to_end(AR.start_distinct_payloads(spark, recorded_topic(tables_dir), f"{base}/payloads",
+    run_to_end(AR.start_distinct_payloads(spark, topic_stream(spark, tables_dir), f"{base}/payloads",
                                           f"{base}/checkpoint", AVAILABLE_NOW))
     return spark.read.schema("value string").parquet(f"{base}/payloads")
 
@@ -103,7 +108,7 @@ def stream_dedup_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_validated_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed archive of decodable records beside a quarantine of the others; return the archive."""
     base = new_work_dir(spark, "validated-stream")
-    run_to_end(AR.start_validated_archive(spark, recorded_topic(tables_dir), f"{base}/archive",
+    run_to_end(AR.start_validated_archive(spark, topic_stream(spark, tables_dir), f"{base}/archive",
                                           f"{base}/quarantine", f"{base}/checkpoint", AVAILABLE_NOW))
     return AR.read_typed_archive(spark, f"{base}/archive")
 
@@ -111,7 +116,7 @@ def stream_validated_archive_job(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User sessions split by thirty-minute gaps, maintained over the topic stream."""
     base = new_work_dir(spark, "sessions-stream")
-    run_to_end(start_user_sessions(spark, recorded_topic(tables_dir), f"{base}/sessions",
+    run_to_end(start_user_sessions(spark, topic_stream(spark, tables_dir), f"{base}/sessions",
                                    f"{base}/checkpoint", trigger=AVAILABLE_NOW))
     return read_sessions(spark, f"{base}/sessions")
 
@@ -121,6 +126,6 @@ def stream_late_messages_report_job(spark: SparkSession, tables_dir: str) -> Dat
     from stayflow.streaming.lateness import read_late_messages, start_late_messages
 
     base = new_work_dir(spark, "late-stream")
-    run_to_end(start_late_messages(spark, recorded_topic(tables_dir), f"{base}/late", f"{base}/checkpoint",
+    run_to_end(start_late_messages(spark, topic_stream(spark, tables_dir), f"{base}/late", f"{base}/checkpoint",
                                    trigger=AVAILABLE_NOW))
     return read_late_messages(spark, f"{base}/late")
