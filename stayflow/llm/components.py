@@ -2,36 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.frames import stored
+from stayflow.llm.words import mix
+
+
+def _join_within(turn: int):
+    """Components of the links that one task holds; of each, the node that a random order puts first is the root."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = [np.stack([b.column(0).to_numpy(), b.column(1).to_numpy()]) for b in batches if b.num_rows]
+        if not links:
+            return
+        nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        parents = list(range(len(nodes)))
+
+        def top(x: int) -> int:
+            while parents[x] != x:
+                parents[x] = x = parents[parents[x]]
+            return x
+
+        for a, b in ends.reshape(2, -1).T.tolist():
+            parents[top(a)] = top(b)
+        tops = np.array([top(x) for x in range(len(nodes))])
+        order = np.lexsort((mix(nodes.view(np.uint64) + np.uint64(turn)), tops))
+        _, first = np.unique(tops[order], return_index=True)
+        roots = np.empty(len(nodes), np.int64)
+        roots[tops[order][first]] = nodes[order][first]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots[tops])], names=["node", "root"])
+
+    return join
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, turn: int = 0) -> DataFrame:
     """Label the ends of links (whole-number columns ``a`` and ``b``) with a root that only their component has.
 
-    Returns ``node`` and ``root``. Each round, every node joins the neighbour (or itself) that comes
-    first in an order drawn anew; joined nodes act as one from then on. So long chains and large stars
-    alike shrink by a constant factor per round, and no node's neighbours have to meet in one task.
-    Repeated links, links in both directions and links of a node to itself do no harm.
+    Returns ``node`` and ``root``. Every task joins the links it has been dealt. Where a node got several
+    roots, these are linked and joined in the same way, a much smaller graph each time. A node with very
+    many links has them in many tasks. Repeated links and links of a node to itself do no harm.
     """
-    links = stored(links.select("a", "b").distinct())
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    roots = ends.select("node", F.col("node").alias("root"))
-    links = links.where("a <> b")
-    turn = 0
-    while not links.isEmpty():
-        turn += 1
-        order = lambda name: F.struct(F.xxhash64(name, F.lit(turn)).alias("draw"), F.col(name).alias("node"))
-        both = links.union(links.select("b", "a"))
-        first = both.groupBy("a").agg(F.min(order("b")).alias("near"))
-        first = first.select(F.col("a").alias("old"), F.least("near", order("a"))["node"].alias("new"))
-        first = stored(first)
-        roots = roots.join(first, roots["root"] == first["old"], "left")
-        roots = stored(roots.select("node", F.coalesce("new", "root").alias("root")))
-        left = first.select(F.col("old").alias("a"), F.col("new").alias("a2"))
-        right = first.select(F.col("old").alias("b"), F.col("new").alias("b2"))
-        moved = links.join(left, "a").join(right, "b").where("a2 <> b2")
-        links = stored(moved.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct())
-    return roots
+    dealt = links.repartition(F.xxhash64("a", "b"))
+    found = dealt.select("a", "b").mapInArrow(_join_within(turn), "node long, root long").groupBy("node")
+    found = stored(found.agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
+    split = found.where(F.size("roots") > 1).select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a <> b")
+    found = found.drop("roots")
+    if split.isEmpty():
+        return found
+    above = connected_components(split, turn + 1).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return found.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))

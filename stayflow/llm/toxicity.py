@@ -21,7 +21,7 @@ from stayflow.llm.words import ALPHANUMERIC, hash_words, text_slices
 from stayflow.sources.tables import read_table
 
 #: The classifier learns from at most so many labelled texts, with so many words as features.
-FIT_TEXTS, FEATURES, MINED_VOTERS = 10_000, 300, 40
+FIT_TEXTS, FEATURES, MINED_VOTERS = 6_000, 300, 40
 #: What a lexicon word weighs before any example is seen.
 PRIOR_WEIGHT = 2.5
 #: Correlations of voters below this are taken for chance.
