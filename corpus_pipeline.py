@@ -6,11 +6,10 @@ of ``documents``. Rows with a null id or text pass every filter that doesn't con
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm import contamination, near_copies, secrets, tokens, toxicity
-from stayflow.operators.joins import small_side
 from stayflow.sources.tables import read_table
 from stayflow.workspace import new_work_dir
 
@@ -23,11 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, once."""
-    groups = near_copies.near_copy_groups(docs, "doc_id", "text")
-    left = docs.join(small_side(groups.where("NOT kept").select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_anti")
-    again = small_side(groups.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select(F.col("id").alias("doc_id")))
-    repeated = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(again, "doc_id", "left_anti").unionByName(repeated)
+    groups = near_copies.near_copy_groups(docs, "doc_id", "text").where("id IS NOT NULL")
+    groups = groups.groupBy(F.col("id").alias("doc_id")).agg(F.max("kept").alias("kept"))
+    # Copies are a share of the corpus, so the join never relies on their list being small.
+    judged = docs.join(groups.hint("merge"), "doc_id", "left").where("kept IS NULL OR kept")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return judged.withColumn("kept", turn).where("doc_id IS NULL OR kept = 1").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with marks in place of the secrets in their texts."""
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", "source", "doc_id")
-    found = secrets.secret_spans(keyed, "key", "text", owner="source", repository="doc_id")
-    found = small_side(found.where(F.size("spans") > 0).dropDuplicates(["id"]))
-    joined = docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["id"], "left")
-    # Only texts with secrets are rewritten.
-    text = F.when(F.col("spans").isNull(), docs["text"]).otherwise(secrets.redacted(docs["text"], "spans"))
-    changed = {"text": text, "n_chars": F.when(F.col("spans").isNull(), docs["n_chars"]).otherwise(F.char_length(text))}
-    return joined.select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns))
+    # Few texts have candidates; only those are matched with what the whole corpus tells of them.
+    some = F.size(secrets.candidate_spans("text")) > 0
+    suspects = docs.where(some)
+    keyed = suspects.select(F.xxhash64("doc_id", "text").alias("key"), "text", "source", "doc_id")
+    found = secrets.secret_spans(keyed, "key", "text", owner="source", repository="doc_id").dropDuplicates(["id"])
+    masked = suspects.join(found, F.xxhash64("doc_id", "text") == F.col("id"))
+    masked = masked.withColumn("text", secrets.redacted("text", "spans")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return docs.where(~some).unionByName(masked.select(*docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

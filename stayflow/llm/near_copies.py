@@ -200,8 +200,8 @@ def near_copy_groups(docs: DataFrame, id: str, text: str, least: int = 75) -> Da
     banded = banded.repartition("band").sortWithinPartitions("band")
     maybe = connected_components(banded.mapInArrow(_candidate_links, "a long, b long"))
 
-    # Full sets of all that have a candidate, by group of candidates.
-    shingled = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text")).join(maybe, "node")
+    # Full sets of all that have a candidate, by group of candidates. Their number grows with the corpus.
+    shingled = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text")).join(maybe.hint("merge"), "node")
     shingled = shingled.select(F.col("node").alias("id"), "root", F.arrow_udf(_shingles, "array<long>")("text").alias("shingles"))
     shingled = stored(shingled)
     blocks = shingled.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
