@@ -22,7 +22,7 @@ def _quoted_regex_literal(sep: Column) -> Column:
 
 def strip_line_ending(line: Column) -> Column:
     """Drop a carriage return that ends a line (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def quoted_fields(line: Column, sep: Column) -> Column:
@@ -30,13 +30,14 @@ def quoted_fields(line: Column, sep: Column) -> Column:
     s = _quoted_regex_literal(sep)
     # Every field is matched together with the separator before it (the line is
     # prefixed with one), so no match is empty and leading empty fields survive.
-    field = F.concat(s, F.lit('("(?:[^"]|"")*"(?='), s, F.lit('|$)|(?:(?!'), s, F.lit(').)*)'))
+    # Possessive repeats keep long fields from exhausting the stack.
+    field = F.concat(F.lit("(?s)"), s, F.lit('("(?:[^"]++|"")*+"(?='), s, F.lit('|\\z)|(?:(?!'), s, F.lit(').)*+)'))
     raw = F.regexp_extract_all(F.concat(sep, line), field, 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike('^"(?:[^"]|"")*"$'),
-            F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"'),
+            f.rlike('(?s)^"(?:[^"]++|"")*+"\\z'),
+            F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"\\z', 1), '""', '"'),
         ).otherwise(f),
     )
 

@@ -13,11 +13,21 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object (not an array, scalar or fragment)."""
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"),
-        F.lit(False),
-    )
+    """True when ``text`` is one complete JSON object in valid UTF-8, with nothing but white space around it.
+
+    Spark's parsers stop after the first value. So the text is parsed between brackets, where it must
+    be the first of two elements, and as a member's value, where another member must follow. No text can
+    close both the brackets and the braces early.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)
+    member = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    whole = (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "0") & (F.size(member) == 2)
+    return F.coalesce(whole & _blanks_trimmed(text).startswith("{") & F.is_valid_utf8(text), F.lit(False))
+
+
+def _blanks_trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def object_keys(text: Column) -> Column:
@@ -33,7 +43,7 @@ def decode_object(text: Column, schema: T.StructType) -> Column:
     struct of nulls. String fields take numbers and booleans as their JSON text
     and nested values as compact JSON.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_json_object(text), text), schema, {"mode": "PERMISSIVE"})
 
 
 def decode_columns(df: DataFrame, text: Column, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
@@ -46,11 +56,6 @@ def decode_columns(df: DataFrame, text: Column, schema: T.StructType, keep: list
     return decoded.select(*keep, *[F.col("_msg")[f.name].alias(f.name) for f in schema.fields])
 
 
-def encode_strings(names: list[str], values: list[Column]) -> Column:
-    """A JSON object whose members are ``names`` in order, each value as a string."""
-    return F.to_json(F.struct(*[v.cast("string").alias(n) for n, v in zip(names, values)]))
-
-
 def string_schema(names: list[str]) -> T.StructType:
     """An all-string schema over ``names``, the form of every published message."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])

@@ -21,8 +21,3 @@ def utc_month(ts: Column) -> Column:
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour holding a timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (dates), negative when reversed."""
-    return F.datediff(later, earlier)

@@ -56,7 +56,7 @@ def validate_exports(files: DataFrame, lines: DataFrame, path: str) -> tuple[Dat
     typed = _typed(checked, ["file_id", "line_no", "reason"])
     out = typed.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("rejected"))
     out.write.mode("errorifexists").partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(out.schema).parquet(path)
     clean = stored.where(F.col("status") == "clean").select(*SEARCH_FIELDS)
     rejected = stored.where(F.col("status") == "rejected").select("file_id", "line_no", "reason")
     return clean, rejected

@@ -25,7 +25,9 @@ def search_column_profile(searches: DataFrame) -> DataFrame:
     one row per distinct value per column per task.
     """
     names = SEARCH_FIELDS
-    entries = ", ".join(f"{i}, CAST(`{c}` AS STRING)" for i, c in enumerate(names))
+    # Adding zero turns a negative zero into the positive one that it equals.
+    doubles = {f.name for f in SEARCH_SCHEMA.fields if f.dataType.typeName() == "double"}
+    entries = ", ".join(f"{i}, CAST(`{c}`{' + 0D' if c in doubles else ''} AS STRING)" for i, c in enumerate(names))
     pairs = searches.selectExpr(f"stack({len(names)}, {entries}) AS (_col, _value)")
     per_value = pairs.groupBy("_col", "_value").agg(F.count(F.lit(1)).alias("_n"))
     per_column = per_value.groupBy("_col").agg(
@@ -33,10 +35,9 @@ def search_column_profile(searches: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
         F.count("_value").alias("distinct_values"),
     )
-    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_col") + 1)
-    return per_column.select(
-        label.alias("column_name"), F.col("rows").cast("long"), F.col("nulls").cast("long"), "distinct_values"
-    )
+    columns = searches.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, names))).alias("_col", "column_name"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")]
+    return columns.join(F.broadcast(per_column), "_col", "left").select("column_name", *counts)
 
 
 def stay_date_reason():
@@ -57,10 +58,10 @@ def split_by_stay_dates(searches: DataFrame, path: str) -> tuple[DataFrame, Data
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
     tagged.write.mode("errorifexists").partitionBy("status").parquet(path)
-    clean = spark.read.parquet(f"{path}/status=clean").select(*SEARCH_FIELDS)
-    schema = T.StructType([*SEARCH_SCHEMA.fields, T.StructField("reason", T.StringType(), True)])
-    quarantined = spark.read.schema(schema).parquet(f"{path}/status=quarantine")
-    return clean, quarantined
+    added = [T.StructField(name, T.StringType(), True) for name in ("reason", "status")]
+    stored = spark.read.schema(T.StructType([*SEARCH_SCHEMA.fields, *added])).parquet(path)
+    clean = stored.where("status = 'clean'").select(*SEARCH_FIELDS)
+    return clean, stored.where("status = 'quarantine'").drop("status")
 
 
 def dedupe_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,9 +36,6 @@ SEARCH_FIELDS: list[str] = [name for name, _ in SEARCH_COLUMNS]
 
 SEARCH_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in SEARCH_COLUMNS])
 
-# The same fields as text, the form they take inside a published message.
-SEARCH_STRING_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in SEARCH_FIELDS])
-
 # A hotel is identified by these three parts; hotel_cluster is not part of it.
 HOTEL_KEY: list[str] = ["hotel_continent", "hotel_country", "hotel_market"]
 

@@ -1,8 +1,12 @@
 """Exactly-once micro-batch output without a transactional table format.
 
-Each micro-batch writes into its own ``_epoch=<batch id>`` partition with
-dynamic partition overwrite, so a batch that is retried after a failure
-replaces its own earlier attempt and never duplicates rows. Readers either
+Each micro-batch writes into its own ``_epoch`` partition with dynamic
+partition overwrite, so a batch that is retried after a failure replaces its
+own earlier attempt and never duplicates rows. A stream with a new checkpoint,
+whose batch numbers start again at 0, continues after the partitions that it
+finds: where it starts is marked in the output folder under the stream's id,
+which its checkpoint keeps. A load by itself takes the next partition.
+Readers either
 take every epoch (an append-only archive) or, per key, only the rows of the
 key's latest epoch (a table of running results updated in place).
 """
@@ -16,10 +20,38 @@ from pyspark.sql import types as T
 EPOCH = "_epoch"
 
 
+def _partition_of(spark: SparkSession, path: str, epoch_id: int) -> int:
+    """Where a batch of the running stream goes, or the next free partition for a negative ``epoch_id``.
+
+    Numbered batches written outside a stream count as one stream.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def values(folder, prefix: str) -> list[int]:
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return [int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+
+    following = max(values(root, f"{EPOCH}="), default=-1) + 1
+    if epoch_id < 0:
+        return following
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    marks = jvm.org.apache.hadoop.fs.Path(root, f"_streams/{stream}")
+    marked = values(marks, "first-")
+    if not marked:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(marks, f"first-{following}"))
+    return min(marked, default=following) + epoch_id
+
+
 def write_epoch(batch: DataFrame, epoch_id: int, path: str) -> None:
-    """Write one micro-batch as partition ``_epoch=epoch_id`` of ``path``, replacing a retried attempt."""
+    """Write micro-batch ``epoch_id`` of the running stream to ``path``, replacing a retried attempt.
+
+    A negative ``epoch_id`` stands for a load by itself, which is added after all earlier ones.
+    """
+    epoch = _partition_of(batch.sparkSession, path, epoch_id)
     (
-        batch.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+        batch.withColumn(EPOCH, F.lit(epoch).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EPOCH)
