@@ -23,7 +23,7 @@ from stayflow.llm.words import hash_ranges
 from stayflow.sources.tables import read_table
 
 #: Texts are encoded together up to about this many characters; a longer one by itself.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: What a character is to the vocabulary's rule for words. A digit and a mark are words by themselves.
 BLANK, LETTER, DIGIT, OTHER, MARK = range(5)
