@@ -39,12 +39,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with marks in place of the secrets in their texts."""
     # Few texts have candidates; only those are matched with what the whole corpus tells of them.
-    some = F.size(secrets.candidate_spans("text")) > 0
+    some = secrets.may_hold_secrets("text")
     suspects = docs.where(some)
     keyed = suspects.select(F.xxhash64("doc_id", "text").alias("key"), "text", "source", "doc_id")
     found = secrets.secret_spans(keyed, "key", "text", owner="source", repository="doc_id").dropDuplicates(["id"])
     masked = suspects.join(found, F.xxhash64("doc_id", "text") == F.col("id"))
-    masked = masked.withColumn("text", secrets.redacted("text", "spans")).withColumn("n_chars", F.char_length("text").cast("long"))
+    length = F.when(F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    masked = masked.withColumn("text", secrets.redacted("text", "spans")).withColumn("n_chars", length)
     return docs.where(~some).unionByName(masked.select(*docs.columns))
 
 
