@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +18,20 @@ def reconcile_index(documents: DataFrame, records: DataFrame, fields: list[str]
 
     ``documents`` has (doc_id, source JSON); ``records`` are topic records, whose
     id is topic-partition-offset. Both sides are decoded to the same string
-    fields; two nulls count as equal. One full outer join on the id.
+    fields; two nulls count as equal, a null and an empty text don't. One full
+    outer join on the id, to which each side brings only a digest of its fields.
     """
     schema = string_schema(fields)
     docs = decode_columns(spread(documents), F.col("source"), schema, keep=["doc_id"])
     records = spread(records)
     recs = decode_columns(records.withColumn("doc_id", record_id(records)), payload_text(F.col("value")), schema,
                           keep=["doc_id"])
-    d = docs.select("doc_id", F.lit(True).alias("_in_index"), *[F.col(c).alias(f"_d_{c}") for c in fields])
-    r = recs.select("doc_id", F.lit(True).alias("_in_topic"), *[F.col(c).alias(f"_r_{c}") for c in fields])
-    both = d.join(r, "doc_id", "full_outer")
-    differs = reduce(lambda a, b: a | b, [~F.col(f"_d_{c}").eqNullSafe(F.col(f"_r_{c}")) for c in fields])
+    digest = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256)
+    both = docs.select("doc_id", digest.alias("_indexed")).join(recs.select("doc_id", digest.alias("_sent")), "doc_id", "full_outer")
     status = (
-        F.when(F.col("_in_index").isNull(), "missing")
-        .when(F.col("_in_topic").isNull(), "stale")
-        .when(differs, "changed")
+        F.when(F.col("_indexed").isNull(), "missing")
+        .when(F.col("_sent").isNull(), "stale")
+        .when(F.col("_indexed") != F.col("_sent"), "changed")
     )
     return both.select("doc_id", status.alias("status")).where(F.col("status").isNotNull())
 

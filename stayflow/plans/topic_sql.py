@@ -170,3 +170,13 @@ SELECT coalesce(idx.doc_id, rec.doc_id) AS doc_id,
 FROM idx FULL OUTER JOIN rec ON idx.doc_id = rec.doc_id
 WHERE idx.doc_id IS NULL OR rec.doc_id IS NULL OR {" OR ".join(f"idx.{n} IS DISTINCT FROM rec.{n}" for n, _ in SEARCH_COLUMNS)}
 """
+
+HOTEL_SEARCH_COUNTS_FROM_TOPIC_SQL = f"""
+WITH sent AS ({TYPED_MESSAGES_SQL}),
+b AS (SELECT hotel_continent, hotel_country, hotel_market, 1 AS sent FROM sent
+      UNION ALL SELECT hotel_continent, hotel_country, hotel_market, 0 FROM hotel_searches)
+SELECT hotel_continent, hotel_country, hotel_market, count(*) FILTER (WHERE sent = 1) AS count,
+       count(*) FILTER (WHERE sent = 0) AS log_count,
+       count(*) FILTER (WHERE sent = 1) = count(*) FILTER (WHERE sent = 0) AS agrees
+FROM b GROUP BY ALL
+"""

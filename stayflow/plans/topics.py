@@ -18,9 +18,9 @@ from stayflow.functions.messages import (
 )
 from stayflow.operators.ordered import max_before
 from stayflow.operators.parallelism import spread
-from stayflow.schema import SEARCH_FIELDS, SEARCH_TOPIC
+from stayflow.schema import HOTEL_KEY, SEARCH_FIELDS, SEARCH_TOPIC
 from stayflow.sinks.files import write_json_archive
-from stayflow.sources.tables import table_path
+from stayflow.sources.tables import read_searches, table_path
 from stayflow.sources.topic import TopicSource
 from stayflow.workspace import new_work_dir, work_root
 
@@ -113,6 +113,14 @@ def typed_messages(records: DataFrame, fields: list[str] | None = None) -> DataF
     return decode_search_columns(objects, payload_text(F.col("value")), keep=["partition", "offset"], fields=fields)
 
 
+def hotel_search_counts_from_topic(records: DataFrame, searches: DataFrame) -> DataFrame:
+    """Rows per hotel in the topic's messages and in the search log, and whether both agree; null key parts are values."""
+    sent = typed_messages(records, fields=HOTEL_KEY).select(*HOTEL_KEY, F.lit(True).alias("_sent"))
+    both = sent.unionByName(searches.select(*HOTEL_KEY, F.lit(False).alias("_sent")))
+    counts = both.groupBy(*HOTEL_KEY).agg(F.count_if("_sent").alias("count"), F.count_if(~F.col("_sent")).alias("log_count"))
+    return counts.withColumn("agrees", F.col("count") == F.col("log_count"))
+
+
 def late_messages_report(records: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Records whose event time trails the latest earlier event time of their partition by more than the lag."""
     typed = typed_messages(records, fields=["date_time"]).where(
@@ -161,6 +169,11 @@ def typed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(path)
 
 
+def hotel_search_counts_from_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity of every hotel in the search topic beside that in the search log."""
+    return hotel_search_counts_from_topic(recorded_topic(tables_dir).read(spark), read_searches(spark, tables_dir))
+
+
 def late_messages_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose event time trails earlier event times of their partition by more than an hour."""
     return late_messages_report(recorded_topic(tables_dir).read(spark))

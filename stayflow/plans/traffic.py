@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.time import utc_date, utc_month
@@ -96,32 +96,30 @@ def _with_known_user_and_hotel(searches: DataFrame) -> DataFrame:
 
 
 def families_interested_never_booked(searches: DataFrame, k: int = 3) -> DataFrame:
-    """Top k hotels by family searches from users who never booked that hotel."""
-    rows = _with_known_user_and_hotel(searches)
-    pair = ["user_id", *HOTEL_KEY]
-    booked = rows.where(F.col("is_booking") == 1).select(*pair).distinct()
-    interested = rows.where((F.col("srch_children_cnt") > 0) & (F.col("is_booking") == 0))
-    never = interested.join(booked, on=pair, how="left_anti")
-    return top_k(group_count(never, HOTEL_KEY), k, HOTEL_KEY)
+    """Top k hotels by family searches from users who never booked that hotel.
+
+    One scan counts both per user and hotel, so a busy pair ships one row per task.
+    """
+    pairs = _with_known_user_and_hotel(searches).groupBy("user_id", *HOTEL_KEY).agg(
+        F.count_if((F.col("srch_children_cnt") > 0) & (F.col("is_booking") == 0)).alias("_interested"),
+        F.count(_booked()).alias("_booked"),
+    )
+    never = pairs.where((F.col("_booked") == 0) & (F.col("_interested") > 0))
+    return top_k(never.groupBy(*HOTEL_KEY).agg(F.sum("_interested").alias("count")), k, HOTEL_KEY)
 
 
 def searches_before_first_booking(searches: DataFrame) -> DataFrame:
     """For each booked (user, hotel): first booking time and searches strictly before it."""
     rows = _with_known_user_and_hotel(searches).where(F.col("date_time").isNotNull())
     pair = ["user_id", *HOTEL_KEY]
-    first = rows.where(F.col("is_booking") == 1).groupBy(*pair).agg(
-        F.min("date_time").alias("first_booking_at")
-    )
-    # Pre-aggregate searches per (pair, second) so a busy pair ships one row per instant.
-    searched = rows.where(F.col("is_booking") == 0).groupBy(*pair, "date_time").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    before = searched.join(first, on=pair, how="inner").where(
-        F.col("date_time") < F.col("first_booking_at")
-    ).groupBy(*pair).agg(F.sum("_n").alias("searches_before"))
-    return first.join(before, on=pair, how="left").select(
-        *pair, "first_booking_at", F.coalesce(F.col("searches_before"), F.lit(0)).cast("long").alias("searches_before")
+    # One row per pair and instant first, so a busy pair ships no more than that.
+    instants = rows.groupBy(*pair, "date_time").agg(
+        F.count_if(F.col("is_booking") == 0).alias("_searches"), F.count(_booked()).alias("_bookings")
     )
+    first = F.min(F.when(F.col("_bookings") > 0, F.col("date_time"))).over(Window.partitionBy(*pair))
+    booked = instants.withColumn("first_booking_at", first).where(F.col("first_booking_at").isNotNull())
+    before = F.when(F.col("date_time") < F.col("first_booking_at"), F.col("_searches")).otherwise(0)
+    return booked.groupBy(*pair, "first_booking_at").agg(F.sum(before).alias("searches_before"))
 
 
 def user_search_sessions(searches: DataFrame, gap_seconds: int = 1800) -> DataFrame:
