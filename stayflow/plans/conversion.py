@@ -93,11 +93,19 @@ def convert_csv_folder(
     staging = new_work_dir(spark, "visible-copies")
     readable = {e.path: e.path for e in todo}
     hidden = [e for e in todo if is_hidden(e.name) and e.length > 0]
-    copies = [(e.path, f"{staging}/{i}-{e.name.lstrip('_.')}") for i, e in enumerate(hidden)]
-    copy_files(spark, copies)
-    readable.update(dict(copies))
+    copies = {e.path: f"{staging}/{i}-{e.name.lstrip('_.')}" for i, e in enumerate(hidden)}
+    readable.update(copies)
+
+    def convert(entry: Entry) -> tuple:
+        if entry.path in copies:
+            try:
+                copy_files(spark, [(entry.path, copies[entry.path])])
+            except Exception as exc:  # a file that can't be copied must not stop the folder
+                return (entry.path, "failed", None, f"copy failed: {str(exc).splitlines()[0][:500]}")
+        return convert_file(spark, entry, readable[entry.path], output_dir, multi_line)
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        statuses = list(pool.map(lambda e: convert_file(spark, e, readable[e.path], output_dir, multi_line), todo))
+        statuses = list(pool.map(convert, todo))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 

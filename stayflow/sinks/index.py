@@ -37,6 +37,15 @@ def es_options(nodes: str, port: int | str, index: str, id_column: str | None =
     return opts
 
 
+def with_dates_as_text(docs: DataFrame) -> DataFrame:
+    """Timestamps as ISO-8601 text with their offset, which a new Elasticsearch index detects as dates.
+
+    The connector would send them as plain numbers, and date queries would not find them.
+    """
+    dated = {f.name for f in docs.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    return docs.withColumns({c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX") for c in docs.columns if c in dated})
+
+
 @dataclass(frozen=True)
 class IndexSink:
     """An Elasticsearch cluster (``nodes``, ``port``) or a document folder (``root``)."""
@@ -70,7 +79,7 @@ class IndexSink:
             # errorifexists fails on an index that already holds documents.
             mode = {"replace": "overwrite", "error": "errorifexists"}.get(if_exists, "append") if first else "append"
             opts = {**es_options(self.nodes, self.port, index, id_column), **self.options}
-            docs.write.format("es").options(**opts).mode(mode).save()
+            with_dates_as_text(docs).write.format("es").options(**opts).mode(mode).save()
             return
         path = self.index_path(index)
         if first and if_exists == "error" and _exists(docs.sparkSession, path):

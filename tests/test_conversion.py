@@ -62,3 +62,14 @@ def test_single_line_mode_splits_records_at_newlines(spark, scratch):
     write(f"{scratch}/in/q.csv", b'a,b\n"x","y"\n1,2\n')
     got = statuses(convert_csv_folder(spark, f"file:{scratch}/in", f"file:{scratch}/out", multi_line=False))
     assert got == {"q.csv": ("converted", 2, True)}
+
+
+def test_a_failed_copy_does_not_stop_the_others(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise OSError("no such store")
+
+    monkeypatch.setattr("stayflow.plans.conversion.copy_files", refuse)
+    write(f"{scratch}/in/_hidden.csv", b"a\n1\n")
+    write(f"{scratch}/in/x.csv", b"a\n1\n")
+    got = statuses(convert_csv_folder(spark, f"file:{scratch}/in", f"file:{scratch}/out"))
+    assert got == {"_hidden.csv": ("failed", None, False), "x.csv": ("converted", 1, True)}

@@ -1,7 +1,9 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import types as T
 
-from stayflow.sinks.index import IndexSink, es_options
+from stayflow.sinks.index import IndexSink, es_options, with_dates_as_text
 from stayflow.sinks.topic import PRODUCER_TUNING, TopicSink, kafka_sink_options, publish
 from stayflow.sources.topic import TopicSource, kafka_source_options
 
@@ -65,3 +67,9 @@ def test_publish_with_partition_count(spark, scratch):
     path = f"{scratch}/topic"
     assert publish(df, TopicSink(recorded_path=path), topic="t", partitions=4) == 20
     assert TopicSource(topic="t", recorded_path=path).read(spark).count() == 20
+
+
+def test_dates_reach_the_connector_as_iso_text(spark):
+    df = spark.sql("SELECT timestamp'2014-03-01 10:20:30Z' AS date_time, 'x' AS a UNION ALL SELECT null, 'y'")
+    rows = {r.a: r.date_time for r in with_dates_as_text(df).collect()}
+    assert rows["y"] is None and dt.datetime.fromisoformat(rows["x"]) == dt.datetime(2014, 3, 1, 10, 20, 30, tzinfo=dt.timezone.utc)
