@@ -27,7 +27,9 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Long runs of letters and digits; only those that look random are candidates.
-_OPAQUE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,24}[0-9])[A-Za-z0-9_+/-]{20,}={0,2}(?![A-Za-z0-9_+/-])")
+_OPAQUE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}={0,2}(?![A-Za-z0-9_+/-])")
+#: Parts of a path that are names. Slashes also occur within tokens, so only such parts end one.
+_PART, _NAME = re.compile(r"[^/]+"), re.compile(r"[A-Za-z][a-z_-]{3,}")
 _LOWER = bytes(range(256)).lower()
 #: Marks the bytes that long runs consist of, so that texts without one are passed over quickly.
 _IN_HEX = bytes(b in b"0123456789abcdef" for b in range(256))
@@ -40,12 +42,28 @@ _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32
 
 def _looks_random(token: str) -> bool:
     """Upper and lower case with digits, and over 3.5 bits per character."""
-    if not (any(map(str.isupper, token)) and any(map(str.islower, token))):
+    if not all(any(map(kind, token)) for kind in (str.isdigit, str.isupper, str.islower)):
         return False
     shares = [n / len(token) for n in Counter(token).values()]
     return -sum(p * math.log2(p) for p in shares) > 3.5
 
 
+def _random_parts(run: re.Match, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of what looks random in a long run: the stretches between names and other secrets, else all of it."""
+    text, whole = run.string, run.span()
+    free = lambda start, end: not any(a < end and start < b for a, b in taken)
+    stretches, joined, cut = [], False, False
+    for part in _PART.finditer(text, *whole):
+        if _NAME.fullmatch(part[0]) or not free(*part.span()):
+            joined, cut = False, True
+            continue
+        start = stretches.pop()[0] if joined else part.start()
+        stretches.append((start, part.end()))
+        joined = True
+    found = [(a, b) for a, b in stretches if cut and len(text[a:b].rstrip("=")) >= 20 and _looks_random(text[a:b])]
+    return found or ([whole] if free(*whole) and _looks_random(run[0]) else [])
+
+
 def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     """Start, kind, end and secret of every candidate, in the order of their starts."""
     found = []
@@ -61,8 +79,7 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     taken = [(start, end) for start, _, end, _ in found]
     for m in _OPAQUE.finditer(text):
-        if _looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
-            found.append((m.start(), 3, m.end(), m[0]))
+        found += [(start, 3, end, text[start:end]) for start, end in _random_parts(m, taken)]
     return sorted(found)
 
 
