@@ -42,6 +42,8 @@ _ASIDE_NAMES = frozenset(
     "toolbar widget complementary contentinfo alert".split()
 )
 _MAIN_TAGS = frozenset(["article", "main"])
+#: Names of these tell of the page's layout or the article's state, as "has-sidebar" and "comments-open" do.
+_WHOLE_TAGS = _MAIN_TAGS | {"html", "body"}
 
 
 @dataclass
@@ -61,18 +63,23 @@ def _kind(tag: str, attributes: str, inside_main: bool) -> str:
     names = [a or b or c for a, b, c in _NAMED.findall(attributes)]
     words = [w for name in names for w in re.split(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])", name) if w]
     words = [part.lower() for w in words for part in re.split(r"[-_\s]+", w)]
-    if any(w in _ASIDE_NAMES for w in words):
+    if tag not in _WHOLE_TAGS and any(w in _ASIDE_NAMES for w in words):
         return "-" + next(w for w in words if w in _ASIDE_NAMES)
     return " ".join(words[:1])
 
 
 def pieces(page: str) -> list[Piece]:
-    """Cut a page into tags and texts. Broken and unclosed markup is read as far as it goes."""
+    """Cut a page into tags and texts. Broken and unclosed markup is read as far as it goes.
+
+    A main element counts in spite of the names of what it lies in, and so does an article, except
+    after an article elsewhere: comments and teasers are often marked up as articles too.
+    """
     found: list[Piece] = []
-    # Of each open element: tag, kind for its text, whether labelled as main.
-    open_elements = [("", "", False)]
-    for m in _PIECE.finditer(page):
-        _, kind, main = open_elements[-1]
+    # Of each open element: tag, kind for its text, whether labelled as main, and which element's name made it an aside.
+    open_elements = [("", "", False, 0)]
+    articles, wrapper = 0, 0
+    for number, m in enumerate(_PIECE.finditer(page), 1):
+        _, kind, main, named = open_elements[-1]
         if m["text"]:
             found.append(Piece(m["text"], "", kind, main))
         elif m["tag"]:
@@ -86,10 +93,14 @@ def pieces(page: str) -> list[Piece]:
             elif tag not in _VOID and not m["attributes"].endswith("/"):
                 if tag in ("p", "li") and open_elements[-1][0] == tag:
                     open_elements.pop()
-                    _, kind, main = open_elements[-1]
+                    _, kind, main, named = open_elements[-1]
+                if named and (tag == "main" or (tag == "article" and (not articles or named == wrapper))):
+                    kind, named, wrapper = "", 0, named
                 if not kind.startswith("-"):
                     kind = _kind(tag, m["attributes"], main) or kind
-                open_elements.append((tag, kind, (main or tag in _MAIN_TAGS) and not kind.startswith("-")))
+                    named = number if kind.startswith("-") and tag not in _ASIDE_TAGS and tag != "header" else 0
+                    articles += tag == "article"
+                open_elements.append((tag, kind, (main or tag in _MAIN_TAGS) and not kind.startswith("-"), named))
     return found
 
 
