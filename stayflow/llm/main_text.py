@@ -48,12 +48,16 @@ _WHOLE_TAGS = _MAIN_TAGS | {"html", "body"}
 
 @dataclass
 class Piece:
-    """A tag or a stretch of text, the kind of element it is in, and whether labelled markup counts it as main."""
+    """A tag or a stretch of text, the kind of element it is in, and whether an element labelled as main holds it."""
 
     text: str | None
     tag: str
     kind: str
-    main: bool
+    held: bool
+
+    @property
+    def main(self) -> bool:
+        return self.held and not self.kind.startswith("-")
 
 
 def _kind(tag: str, attributes: str, inside_main: bool) -> str:
@@ -75,16 +79,16 @@ def pieces(page: str) -> list[Piece]:
     after an article elsewhere: comments and teasers are often marked up as articles too.
     """
     found: list[Piece] = []
-    # Of each open element: tag, kind for its text, whether labelled as main, and which element's name made it an aside.
+    # Of each open element: tag, kind for its text, whether in one labelled as main, and which element's name made it an aside.
     open_elements = [("", "", False, 0)]
     articles, wrapper = 0, 0
     for number, m in enumerate(_PIECE.finditer(page), 1):
-        _, kind, main, named = open_elements[-1]
+        _, kind, held, named = open_elements[-1]
         if m["text"]:
-            found.append(Piece(m["text"], "", kind, main))
+            found.append(Piece(m["text"], "", kind, held))
         elif m["tag"]:
             tag = m["tag"].lower()
-            found.append(Piece(None, tag, kind, main))
+            found.append(Piece(None, tag, kind, held))
             if m["close"]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == tag:
@@ -93,14 +97,14 @@ def pieces(page: str) -> list[Piece]:
             elif tag not in _VOID and not m["attributes"].endswith("/"):
                 if tag in ("p", "li") and open_elements[-1][0] == tag:
                     open_elements.pop()
-                    _, kind, main, named = open_elements[-1]
+                    _, kind, held, named = open_elements[-1]
                 if named and (tag == "main" or (tag == "article" and (not articles or named == wrapper))):
                     kind, named, wrapper = "", 0, named
                 if not kind.startswith("-"):
-                    kind = _kind(tag, m["attributes"], main) or kind
+                    kind = _kind(tag, m["attributes"], held) or kind
                     named = number if kind.startswith("-") and tag not in _ASIDE_TAGS and tag != "header" else 0
                     articles += tag == "article"
-                open_elements.append((tag, kind, (main or tag in _MAIN_TAGS) and not kind.startswith("-"), named))
+                open_elements.append((tag, kind, held or (tag in _MAIN_TAGS and not kind.startswith("-")), named))
     return found
 
 
@@ -158,7 +162,9 @@ def extract(page: str, weights: dict[str, float]) -> str:
     parts = pieces(page)
     scores = []
     for p in parts:
-        if p.text is None:
+        if p.held and not p.main:
+            scores.append(0.0)  # a box in an article is left out, however long, and doesn't end the run
+        elif p.text is None:
             scores.append(weights.get("<" + p.tag, -0.2))
         else:
             scores.append(weights.get(p.kind, -1.0 if p.kind.startswith("-") else 1.0) * len(p.text.split()))
