@@ -1,9 +1,10 @@
 """Scoring texts with a language model over classes of words.
 
 Words that stand next to the same kinds of words share a class; exchange clustering
-finds the classes. A text's probability is that of its sequence of classes times that of
-each word within its class. Frequent words have a class of their own choosing; all others
-take the one of the words with the same ending.
+finds the classes for the most frequent words. Every other word that occurs often enough
+joins the class that its own neighbours favour; only words too rare to tell take the one of
+the words with the same ending. A text's probability is that of its sequence of classes
+times that of each word within its class.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from stayflow.sources.tables import read_table
 
 #: Words that are clustered one by one, groups of endings for all others, and classes.
 SINGLE_WORDS, ENDINGS, CLASSES = 500, 128, 24
+#: Words with so many occurrences have a class of their own choosing, up to a number that every task can hold.
+ENOUGH, CLASSED_WORDS = 10, 4_000_000
 #: Counts of at most so many words travel to every task; those of rarer words are joined.
 COMMON_WORDS = 200_000
 #: Words are counted together up to this number before they leave a task.
@@ -61,7 +64,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class ClassModel:
     """Counts of common words by ascending hash, and the probabilities of classes.
 
-    A word's unit is its place among the single words, or its ending; the unit after all others is the end of a text.
+    A word's unit is its place among the single words, which have a class of their own, or its ending;
+    the unit after all others is the end of a text.
     """
 
     words: np.ndarray
@@ -129,18 +133,84 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.n
     return chosen
 
 
+def _count_steps(texts: DataFrame, model: ClassModel) -> np.ndarray:
+    """How often each class (row) is followed by each (column) in all texts; the last class is the end of a text."""
+    shared, size = texts.sparkSession.sparkContext.broadcast(model), int(model.class_of[-1]) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, table = shared.value, np.zeros(size**2, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                words = hash_words(part)
+                classes = _with_ends(known.class_of[known.units(part, words)], words.bounds, size - 1).astype(np.int64)
+                table += np.bincount(classes[:-1] * size + classes[1:], minlength=len(table))
+        pairs = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(table[pairs])], names=["pair", "n"])
+
+    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros(size**2)
+    steps[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return steps.reshape(size, size)
+
+
+def _log_steps(steps: np.ndarray) -> np.ndarray:
+    return np.log10((steps + 1) / (steps.sum(axis=1, keepdims=True) + len(steps)))
+
+
+def _choose_classes(texts: DataFrame, model: ClassModel, words: np.ndarray) -> pa.Table:
+    """The class (``class``) in which each of ``words`` (sorted hashes) is likeliest between its neighbours, by ``place``."""
+    shared, size = texts.sparkSession.sparkContext.broadcast((model, words)), len(model.log_step)
+    # Of a word in each class (column): the step from each class before it, then that to each class after it.
+    gains = np.concatenate([model.log_step[:, :-1] - model.log_size[:-1], model.log_step[:-1].T])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, chosen), waiting, waits = shared.value, [], 0
+
+        def counted() -> pa.RecordBatch:
+            found, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            columns = [found // (2 * size), found % (2 * size), counts]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "side", "n"])
+
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                found = hash_words(part)
+                row = _with_ends(known.class_of[known.units(part, found)], found.bounds, size - 1).astype(np.int64)
+                at = np.arange(len(found.hashes)) + found.owners() + 1  # in the row, which has an end before each text
+                place = np.minimum(np.searchsorted(chosen, found.hashes), len(chosen) - 1)
+                own = chosen[place] == found.hashes
+                place, at = place[own] * (2 * size), at[own]
+                waiting += [place + row[at - 1], place + size + row[at + 1]]
+                waits += 2 * len(at)
+                if waits >= COUNTED_TOGETHER:
+                    yield counted()
+                    waiting, waits = [], 0
+        if waits:
+            yield counted()
+
+    def likeliest(column: pa.Array) -> pa.Array:
+        sides = column.flatten()
+        owners = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+        counts = np.zeros((len(column), 2 * size))
+        counts[owners, sides.field("side").to_numpy()] = sides.field("n").to_numpy()
+        return pa.array((counts @ gains).argmax(axis=1), pa.int32())
+
+    sides = texts.mapInArrow(count, "place long, side long, n long").groupBy("place", "side").agg(F.sum("n").alias("n"))
+    sides = sides.groupBy("place").agg(F.collect_list(F.struct("side", "n")).alias("sides"))
+    return sides.select("place", F.arrow_udf(likeliest, "int")("sides").alias("class")).toArrow()
+
+
 def fit_class_model(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     """Learn from all texts; also returns the counts of all words, ``word`` (a hash) and ``n``.
 
     Null texts count as empty. Without texts every word is unknown.
     """
-    spark, texts = docs.sparkSession, docs.select(text)
+    texts = docs.select(text)
     counts = texts.mapInArrow(_count_words, "word long, ending long, n long")
     counts = stored(counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
     n_texts = texts.count()
 
     # The count that a word needs to be among the most common, from how many words have each count.
-    least, so_far = {COMMON_WORDS: 1, SINGLE_WORDS: 1}, 0
+    least, so_far = {COMMON_WORDS: 1, SINGLE_WORDS: 1, CLASSED_WORDS: ENOUGH}, 0
     for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
         so_far += row["words"]
         for most in least:
@@ -152,36 +222,40 @@ def fit_class_model(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     hashes, frequency = hashes[order], frequency[order]
     single = hashes[frequency >= least[SINGLE_WORDS]]
     end = len(single) + ENDINGS
-    model = ClassModel(hashes, frequency, single, np.zeros(0), np.zeros(0), np.zeros(0), 0, 0, n_texts)
-    shared = spark.sparkContext.broadcast(model)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value, np.zeros((end + 1) ** 2, np.int64)
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                words = hash_words(part)
-                units = _with_ends(known.units(part, words), words.bounds, end)
-                table += np.bincount(units[:-1] * (end + 1) + units[1:], minlength=len(table))
-        pairs = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(table[pairs])], names=["pair", "n"])
 
-    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros((end + 1) ** 2)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(end + 1, end + 1)
+    # Classes of the most frequent words and of the endings, each of which is a class by itself at first.
+    none = np.zeros(0)
+    pairs = _count_steps(texts, ClassModel(none, none, single, np.arange(end + 1), none, none, 0, 0, n_texts))
     class_of = np.append(exchange_clusters(pairs[:end, :end], CLASSES), CLASSES)
     member = np.eye(CLASSES + 1)[class_of]
     steps = member.T @ pairs @ member
-    log_step = np.log10((steps + 1) / (steps.sum(axis=1, keepdims=True) + CLASSES + 1))
+    core = ClassModel(none, none, single, class_of, _log_steps(steps), np.log10(steps.sum(axis=0) + 1), 0, 0, n_texts)
+
+    # All other words that occur often enough choose among these classes.
+    bound = min(least[CLASSED_WORDS], least[SINGLE_WORDS])
+    classed = counts.where(F.col("n") >= bound).toArrow()
+    own, own_counts = classed["word"].to_numpy().view(np.uint64), classed["n"].to_numpy()
+    order = np.argsort(own)
+    own, own_counts = own[order], own_counts[order]
+    own_class = np.zeros(len(own), np.int64)
+    more = np.flatnonzero(own_counts < least[SINGLE_WORDS])
+    own_class[own_counts >= least[SINGLE_WORDS]] = class_of[: len(single)]
+    if len(more):
+        chosen = _choose_classes(texts, core, own[more])
+        own_class[more[chosen["place"].to_numpy()]] = chosen["class"].to_numpy()
+    class_of = np.concatenate([own_class, class_of[len(single) :]]).astype(np.int8)
+    single, end = own, len(own) + ENDINGS
+    log_step = _log_steps(_count_steps(texts, ClassModel(none, none, single, class_of, none, none, 0, 0, n_texts)))
 
     # Tokens and distinct words of each class; one more word stands for all unseen ones.
-    rest = counts.where(F.col("n") < least[SINGLE_WORDS]).groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    rest = counts.where(F.col("n") < bound).groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
     words, tokens = np.ones(end + 1), np.zeros(end + 1)
     words[len(single) : end] = 0
-    tokens[: len(single)] = frequency[frequency >= least[SINGLE_WORDS]]
+    tokens[: len(single)] = own_counts
     for row in rest.collect():
         words[len(single) + row["ending"]], tokens[len(single) + row["ending"]] = row["words"], row["n"]
-    log_size = np.log10(tokens @ member + words @ member + 1)
+    in_class = lambda x: np.bincount(class_of, x, CLASSES + 1)
+    log_size = np.log10(in_class(tokens) + in_class(words) + 1)
     total = int(tokens.sum()) + n_texts
     distinct = int(words[:end].sum()) + (n_texts > 0)
     model = ClassModel(hashes, frequency, single, class_of, log_step, log_size, total, distinct, n_texts)
