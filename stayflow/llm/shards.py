@@ -1,13 +1,16 @@
 """Dividing a corpus into shards of near-equal size by sampled splitters.
 
 Keys drawn with a chance in proportion to their row's size give the boundaries
-of ranges that hold similar amounts of data. Ranges that still come out overfull,
-as when one key repeats, are subdivided. Every range is then small enough to be
+of ranges that hold similar amounts of data. A key that fills a range has one of its
+own, whose rows are subdivided; other ranges that come out overfull are subdivided by
+key. Every range is then small enough to be
 ordered by itself, and running totals over ranges and rows place each row.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,15 +84,20 @@ def shard_by_size(rows: DataFrame, shards: int, size: str, key: str, tie: str) -
     chance = (F.pmod(F.xxhash64("key", "tie", "size"), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
     drawn = small.orderBy(-F.log(chance) / F.col("size")).limit(ranges * KEYS_PER_RANGE)
     keys = sorted(r["key"] for r in drawn.select("key").collect() if r["key"] is not None)
-    bounds = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
-    small = small.withColumn("range", F.coalesce(_below(bounds, F.col("key")), F.lit(0)))
+    bounds = {keys[len(keys) * i // ranges] for i in range(1, ranges)} if keys else set()
+    hot = [k for k, n in Counter(keys).items() if n > 1 and n * ranges >= len(keys)]
+    bounds = sorted(bounds.union(hot, (k + 1 for k in hot if k + 1 < 1 << 63)))
+    small = small.withColumn("range", F.when(F.col("key").isNull(), -1).otherwise(_below(bounds, F.col("key"))))
 
-    # Overfull ranges are cut by a hash of the rows, so that a repeated key doesn't land in one task.
+    # Overfull ranges are cut by key, so that equal keys stay together. The rows of a range with a single key are
+    # cut by their hash, so that they don't land in one task.
     fair = max(1, rest // ranges)
-    weights = small.groupBy("range").agg(F.sum("size").alias("bytes"))
-    cuts = weights.select("range", F.when(F.col("bytes") > 2 * fair, F.ceil(F.col("bytes") / fair)).otherwise(1).alias("cuts"))
+    single = F.min("key").eqNullSafe(F.max("key"))
+    weights = small.groupBy("range").agg(F.sum("size").alias("bytes"), single.alias("single"))
+    cuts = weights.select("range", "single", F.when(F.col("bytes") > 2 * fair, F.ceil(F.col("bytes") / fair)).otherwise(1).alias("cuts"))
     small = small.join(F.broadcast(cuts), "range")
-    small = small.withColumn("cut", F.pmod(F.xxhash64("tie", "size", "key"), F.col("cuts"))).drop("cuts")
+    by = F.when(F.col("single"), F.xxhash64("tie", "size", "key")).otherwise(F.xxhash64("key"))
+    small = small.withColumn("cut", F.pmod(by, F.col("cuts"))).drop("cuts", "single")
     small = stored(small)
 
     # Running totals: over ranges (a short list), then over the rows of each range.
