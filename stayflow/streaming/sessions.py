@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stayflow.plans.topics import typed_messages
-from stayflow.sinks.epochs import read_latest, write_epoch
+from stayflow.sinks.epochs import latest_by, read_latest, write_epoch
 from stayflow.sources.topic import TopicSource
 from stayflow.streaming import with_trigger
 
@@ -123,7 +123,7 @@ def start_user_sessions(spark: SparkSession, source: TopicSource, path: str, che
             F.timestamp_seconds("end_s").alias("session_end"),
             "searches", "bookings", "deleted",
         )
-        write_epoch(out, epoch_id, path)
+        write_epoch(out, epoch_id, path, latest_by("user_id", "session_start"))
 
     writer = sessions.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
