@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,22 +14,45 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object in valid UTF-8, with nothing but white space around it.
+#: Of an element that the parser must find right after a text, the member that holds the text's hash.
+_END = "~end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+#: A number outside quotes, with all before it since the last one. Whole numbers only, and no names of members.
+_BARE_NUMBER = (
+    r'(?s)\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9a-zA-Z.+\-]|\s*+:)"
+)
+_MAY_HOLD_NUMBERS = r'(?:"\s*+:|[,\[])\s*+-?[0-9]'
+#: Stands before numbers that were put in quotes; no published text starts with this control character.
+_NUMBER_MARK = "\x01#"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _parsed(text: Column, schema: T.StructType, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the object that ``text`` is, or null unless it is one complete JSON object in valid UTF-8.
 
-    Spark's parsers stop after the first value. So the text is parsed between brackets, where it must
-    be the first of two elements, and as a member's value, where another member must follow. No text can
-    close both the brackets and the braces early.
+    Spark's parsers stop after the first value. So the text is parsed as the first of two elements, the second of
+    which holds the text's own hash: no text can close the list early and still end with that.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", strict)
-    member = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
-    whole = (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == "0") & (F.size(member) == 2)
-    return F.coalesce(whole & _blanks_trimmed(text).startswith("{") & F.is_valid_utf8(text), F.lit(False))
+    ending = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), ending, F.lit('"}]'))
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())]))
+    possible = F.btrim(text, F.lit(" \t\r\n")).startswith("{") & F.is_valid_utf8(text)
 
+    def checked(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.try_element_at(found, F.lit(2))[_END] == ending)
+        return F.when(whole, use(found[0]))
 
-def _blanks_trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(possible, _with(F.from_json(listed, elements, _STRICT), checked))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one complete JSON object in valid UTF-8, with nothing but white space around it."""
+    return F.coalesce(_parsed(text, T.StructType(), lambda _: F.lit(True)), F.lit(False))
 
 
 def object_keys(text: Column) -> Column:
@@ -36,23 +61,39 @@ def object_keys(text: Column) -> Column:
 
 
 def decode_object(text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object into a struct of ``schema``.
+    """Parse a JSON object into a struct of ``schema``; null for anything that is not one whole object.
 
     Members are matched by exact name; unknown members are ignored, missing
-    members and JSON null give null, and anything that is not an object gives a
-    struct of nulls. String fields take numbers and booleans as their JSON text
-    and nested values as compact JSON.
+    members and JSON null give null. String fields take numbers exactly as written,
+    booleans as their JSON text and nested values as compact JSON.
     """
-    return F.from_json(F.when(is_json_object(text), text), schema, {"mode": "PERMISSIVE"})
+    as_is = lambda found: F.struct(*(found[f.name].alias(f.name) for f in schema.fields))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    if len(texts) < len(schema.fields):
+        return _parsed(text, schema, as_is)
 
+    def unmarked(value: Column) -> Column:
+        nested = F.regexp_replace(value, r'"\\u0001#([^"]*+)"', "$1")
+        return F.when(value.startswith(_NUMBER_MARK), F.substring(value, 3, 1 << 30)).when(value.rlike(r"^[\[{]"), nested).otherwise(value)
 
-def decode_columns(df: DataFrame, text: Column, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    # The parser would turn 1.50 into 1.5 and cut long numbers, so numbers are put in quotes first.
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"\\\\u0001#$2"')
+    exact = _parsed(quoted, schema, lambda found: F.struct(*(unmarked(found[n]).alias(n) for n in texts)))
+    return F.when(text.rlike(_MAY_HOLD_NUMBERS), exact).otherwise(_parsed(text, schema, as_is))
+
+
+def decode_columns(
+    df: DataFrame, text: Column, schema: T.StructType, keep: list[str] | None = None, objects_only: bool = False
+) -> DataFrame:
     """Decode ``text`` and promote the schema's fields to top-level columns.
 
-    A null or malformed payload yields a row of nulls; the row is never dropped.
+    A null or malformed payload yields a row of nulls, or no row with ``objects_only``.
     """
     keep = keep or []
-    decoded = df.select(*keep, decode_object(text, schema).alias("_msg"))
+    message = decode_object(text, schema)
+    if objects_only:  # as a filter, this would parse every payload a second time
+        message = F.explode(F.filter(F.array(message), lambda m: m.isNotNull()))
+    decoded = df.select(*keep, message.alias("_msg"))
     return decoded.select(*keep, *[F.col("_msg")[f.name].alias(f.name) for f in schema.fields])
 
 
@@ -64,7 +105,7 @@ def string_schema(names: list[str]) -> T.StructType:
 def decode_search_columns(
     df: DataFrame, text: Column, keep: list[str] | None = None, fields: list[str] | None = None
 ) -> DataFrame:
-    """Decode search messages into typed search columns (all 24, or just ``fields``).
+    """Decode search messages into typed search columns (all 24, or just ``fields``); other payloads give no row.
 
     Each field takes the member with exactly its name; a missing member, JSON
     null, empty string or text that is not wholly valid for the column's type
@@ -76,6 +117,5 @@ def decode_search_columns(
 
     keep = keep or []
     wanted = [(n, t) for n, t in SEARCH_COLUMNS if fields is None or n in fields]
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in wanted])
-    decoded = df.select(*keep, decode_object(text, schema).alias("_msg"))
-    return decoded.select(*keep, *[typed_value(F.col("_msg")[n], t).alias(n) for n, t in wanted])
+    decoded = decode_columns(df, text, string_schema([n for n, _ in wanted]), keep, objects_only=True)
+    return decoded.select(*keep, *[typed_value(F.col(n), t).alias(n) for n, t in wanted])

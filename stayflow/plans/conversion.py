@@ -70,6 +70,15 @@ def convert_file(
         return (entry.path, "failed", None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
 
 
+def visible_paths(spark: SparkSession, entries: list[Entry]) -> dict[str, str]:
+    """Where to read each entry from: names starting with '_' or '.', which Spark's readers skip, need a copy
+    under a visible name in this run's own folder (see ``copy_files``)."""
+    staging = new_work_dir(spark, "visible-copies")
+    hidden = [e for e in entries if is_hidden(e.name) and e.length > 0]
+    copies = {e.path: f"{staging}/{i}-{e.name.lstrip('_.')}" for i, e in enumerate(hidden)}
+    return {e.path: copies.get(e.path, e.path) for e in entries}
+
+
 def convert_csv_folder(
     spark: SparkSession,
     input_dir: str,
@@ -88,18 +97,12 @@ def convert_csv_folder(
     """
     make_dirs(spark, output_dir)
     todo = candidates(spark, input_dir, since)
-    # Spark's readers skip names starting with '_' or '.', so such files are read
-    # from a visible copy made by Spark tasks in this run's own folder.
-    staging = new_work_dir(spark, "visible-copies")
-    readable = {e.path: e.path for e in todo}
-    hidden = [e for e in todo if is_hidden(e.name) and e.length > 0]
-    copies = {e.path: f"{staging}/{i}-{e.name.lstrip('_.')}" for i, e in enumerate(hidden)}
-    readable.update(copies)
+    readable = visible_paths(spark, todo)
 
     def convert(entry: Entry) -> tuple:
-        if entry.path in copies:
+        if readable[entry.path] != entry.path:
             try:
-                copy_files(spark, [(entry.path, copies[entry.path])])
+                copy_files(spark, [(entry.path, readable[entry.path])])
             except Exception as exc:  # a file that can't be copied must not stop the folder
                 return (entry.path, "failed", None, f"copy failed: {str(exc).splitlines()[0][:500]}")
         return convert_file(spark, entry, readable[entry.path], output_dir, multi_line)

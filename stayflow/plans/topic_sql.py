@@ -180,3 +180,34 @@ SELECT hotel_continent, hotel_country, hotel_market, count(*) FILTER (WHERE sent
        count(*) FILTER (WHERE sent = 1) = count(*) FILTER (WHERE sent = 0) AS agrees
 FROM b GROUP BY ALL
 """
+
+_DATED = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+REINDEX_WITH_DATE_MAPPING_SQL = f"""
+SELECT doc_id, CASE WHEN regexp_full_match(t, {_DATED}) THEN TRY_CAST(t || '+00' AS TIMESTAMPTZ) END AS date_time, source
+FROM (SELECT *, {_member("date_time", "source")} AS t FROM index_documents WHERE {_is_object("source")})
+"""
+
+INDEX_STRICT_DATES_SQL = f"""
+WITH r AS (SELECT topic || '-' || CAST("partition" AS VARCHAR) || '-' || CAST("offset" AS VARCHAR) AS doc_id,
+                  CASE WHEN value IS NOT NULL THEN decode(value) END AS doc
+           FROM topic_records WHERE topic = 'hotel-searches'),
+t AS (SELECT doc_id, CASE WHEN doc IS NOT NULL AND {_is_object("doc")} THEN {_member("date_time", "doc")} END AS t FROM r),
+d AS (SELECT *, CASE WHEN regexp_full_match(t, {_DATED}) THEN TRY_CAST(t || '+00' AS TIMESTAMPTZ) END AS date_time FROM t)
+SELECT doc_id, CASE WHEN t IS NOT NULL AND date_time IS NULL THEN 'rejected' ELSE 'indexed' END AS status, date_time,
+       CASE WHEN date_time IS NULL THEN t END AS rejected_text
+FROM d
+"""
+
+STREAM_LATEST_SEARCH_PER_USER_SQL = f"""
+SELECT * FROM ({TYPED_MESSAGES_SQL}) WHERE user_id IS NOT NULL AND date_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_time DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+SHARED_INDEX_WRITERS_SQL = f"""
+SELECT topic AS writer, topic || '-' || CAST("partition" AS VARCHAR) || '-' || CAST("offset" AS VARCHAR) AS source_id,
+       {_document_fields("doc")}
+FROM (SELECT *, CASE WHEN value IS NOT NULL THEN decode(value) END AS doc FROM topic_records)
+UNION ALL
+SELECT 'bulk', doc_id, {_document_fields("source")} FROM index_documents
+"""

@@ -109,8 +109,7 @@ def typed_messages(records: DataFrame, fields: list[str] | None = None) -> DataF
 
     ``fields`` limits decoding to the named search columns.
     """
-    objects = spread(records).where(is_json_object(payload_text(F.col("value"))))
-    return decode_search_columns(objects, payload_text(F.col("value")), keep=["partition", "offset"], fields=fields)
+    return decode_search_columns(spread(records), payload_text(F.col("value")), keep=["partition", "offset"], fields=fields)
 
 
 def hotel_search_counts_from_topic(records: DataFrame, searches: DataFrame) -> DataFrame:

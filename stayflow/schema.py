@@ -51,4 +51,5 @@ TOPIC_RECORD_SCHEMA = T.StructType([
 ])
 
 SEARCH_TOPIC = "hotel-searches"
+BACKFILL_TOPIC = "hotel-searches-backfill"
 SEARCH_INDEX = "hotel-searches"

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stayflow.functions.messages import decode_columns, payload_text
 from stayflow.functions.values import parse_utc_timestamp
 from stayflow.plans.topics import discover_schema
-from stayflow.sinks.index import IndexSink
+from stayflow.sinks.epochs import read_epochs, write_epoch
+from stayflow.sinks.index import IndexMapping, IndexSink
 from stayflow.sources.topic import TopicSource, record_id
 from stayflow.streaming import with_trigger
 
@@ -76,6 +77,78 @@ def start_topic_to_index(
     return with_trigger(writer, trigger).start()
 
 
+def start_dated_index(
+    spark: SparkSession,
+    source: TopicSource,
+    sink: IndexSink,
+    index: str,
+    quarantine: str,
+    checkpoint: str,
+    schema: T.StructType,
+    mapping: IndexMapping = IndexMapping(ignore_malformed=False),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Create ``index`` with ``mapping``, then stream the topic's documents into it, one for each record's id.
+
+    Documents that the mapping refuses go to ``quarantine`` with the text that was refused; the others are indexed.
+    """
+    sink.create(spark, index, mapping)
+    records = source.read_stream(spark)
+    docs = decode_columns(records.withColumn("doc_id", record_id(records)), payload_text(F.col("value")), schema, ["doc_id"])
+    text = mapping.date_field
+
+    def route(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            refused = mapping.refuses(text)
+            write_epoch(batch.where(refused).select("doc_id", F.col(text).alias("rejected_text")), epoch_id, quarantine)
+            good = batch.where(~refused | refused.isNull()).withColumn(text, mapping.date(text))
+            sink.write_batch(good, epoch_id, index, id_column="doc_id", mapping=mapping)
+        finally:
+            batch.unpersist()
+
+    writer = docs.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def read_dated_index(spark: SparkSession, sink: IndexSink, index: str, quarantine: str) -> DataFrame:
+    """Every record of a dated index's topic: its id, 'indexed' with its date or 'rejected' with the refused text."""
+    dates = T.StructType([T.StructField(sink.mapping(spark, index).date_field, T.TimestampType())])
+    indexed = sink.read(spark, index, dates, id_column="doc_id").select(
+        "doc_id", F.lit("indexed").alias("status"), F.col(dates.names[0]).alias("date_time"), F.lit(None).cast("string").alias("rejected_text")
+    )
+    refused = read_epochs(spark, quarantine, T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("rejected_text", T.StringType())]))
+    return indexed.unionByName(refused.select("doc_id", F.lit("rejected").alias("status"), F.lit(None).cast("timestamp").alias("date_time"), "rejected_text"))
+
+
+def start_topics_to_indexes(
+    spark: SparkSession,
+    source: TopicSource,
+    sink: IndexSink,
+    checkpoint: str,
+    schema: T.StructType,
+    mapping: IndexMapping = IndexMapping(),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Follow every topic of ``source`` and add its messages to the index named like it, created when its first message comes.
+
+    A batch that is repeated after a stop adds its documents only to the indexes that lack them.
+    """
+    docs = to_documents(source.read_stream(spark), payload_text(F.col("value")), schema, ["topic"])
+
+    def route(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for (topic,) in batch.select("topic").distinct().collect():
+                sink.create(spark, topic, mapping)
+                sink.write_batch(batch.where(F.col("topic") == topic).drop("topic"), epoch_id, topic, mapping=mapping)
+        finally:
+            batch.unpersist()
+
+    writer = docs.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def write_documents(sink: IndexSink, docs: DataFrame, index: str, id_column: str | None = None) -> None:
     """Bulk-load documents into ``index`` outside a stream (as batch -1, before any stream batch)."""
     sink.write_batch(docs, -1, index, if_exists="append", id_column=id_column)

@@ -34,7 +34,7 @@ PAYLOADS = ['{"a":"x","b":""}', '{"a":1.50,"b":true}', '{"a":{"z": 1},"b":[1, 2]
 def test_decoding_is_permissive(spark):
     df = decode_columns(records(spark, PAYLOADS), F.col("value").cast("string"), string_schema(["a", "b"]))
     got = [tuple(r) for r in df.collect()]
-    assert got[:5] == [("x", ""), ("1.5", "true"), ('{"z":1}', "[1,2]"), ("x", None), (None, None)]
+    assert got[:5] == [("x", ""), ("1.50", "true"), ('{"z":1}', "[1,2]"), ("x", None), (None, None)]
     assert all(r == (None, None) for r in got[5:])
 
 
