@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from stayflow.llm.frames import stored
 from stayflow.llm.words import mix
 
+#: Links that one task joins; a graph of no more is done in one step.
+LINKS_PER_TASK = 500_000
+
 
 def _join_within(turn: int):
     """Components of the links that one task holds; of each, the node that a random order puts first is the root."""
@@ -43,16 +46,16 @@ def _join_within(turn: int):
 def connected_components(links: DataFrame, turn: int = 0) -> DataFrame:
     """Label the ends of links (whole-number columns ``a`` and ``b``) with a root that only their component has.
 
-    Returns ``node`` and ``root``. Every task joins the links it has been dealt. Where a node got several
+    Returns ``node`` and ``root``. Every task joins the links it holds. Where a node got several
     roots, these are linked and joined in the same way, a much smaller graph each time. A node with very
     many links has them in many tasks. Repeated links and links of a node to itself do no harm.
     """
-    dealt = links.repartition(F.xxhash64("a", "b"))
-    found = dealt.select("a", "b").mapInArrow(_join_within(turn), "node long, root long").groupBy("node")
-    found = stored(found.agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
+    links = stored(links.select("a", "b"))
+    tasks = -(-links.count() // LINKS_PER_TASK)
+    found = links.coalesce(max(1, tasks)).mapInArrow(_join_within(turn), "node long, root long")
+    if tasks <= 1:
+        return stored(found)
+    found = stored(found.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
     split = found.where(F.size("roots") > 1).select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a <> b")
-    found = found.drop("roots")
-    if split.isEmpty():
-        return found
     above = connected_components(split, turn + 1).select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return found.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    return found.drop("roots").join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stayflow.llm.components import connected_components
 from stayflow.llm.frames import stored
 from stayflow.llm.words import hash_words, mix, text_slices, window_hashes
+from stayflow.operators.joins import small_side
 from stayflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -27,6 +28,8 @@ ORDERS = 2 * BANDS
 #: Shares of equal two-bit values: candidates have at least the first; at the second, one text stands for another
 #: in further comparisons. For sets with a similarity of 0.75 the share is 0.81, give or take 0.04.
 ALIKE, SAME = 0.66, 0.97
+#: Of the texts of a band that are all joined already, another is compared with the first few, unless it is unlike them.
+FIRST_LOOK = 256
 #: Sets of about so many shingles are compared in one task at most; larger groups are compared block by block.
 BLOCK_SHINGLES = 400_000
 
@@ -95,54 +98,62 @@ PROFILE = "n long, one long, two long, bands array<long>, sketch binary"
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def _link_alike(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Links among the members of one band that join all pairs of alike sketches, directly or by way of others."""
-    links, kept = [], np.empty(len(ids), np.int64)
-    groups, n = np.arange(len(ids)), 0
-    for i in range(len(ids)):
-        unlike = sketches[kept[:n]] ^ sketches[i]
-        share = 1 - _COMMON_BITS[(unlike | unlike >> 1) & 0x55].sum(axis=1) / (4 * sketches.shape[1])
-        alike = kept[:n][share >= ALIKE]
-        met, first = np.unique(groups[alike], return_index=True)
-        for group, other in zip(met, alike[first]):
-            links.append((ids[other], ids[i]))
-            groups[groups == group] = i
-        if not n or share.max() < SAME:
-            kept[n] = i
-            n += 1
-    return links
+class _Band:
+    """The texts of one band, linked as they come so that all pairs of alike sketches are joined, directly or by way of others.
+
+    Of texts whose sketches are nearly the same, only the first is kept to compare others with.
+    """
+
+    def __init__(self, width: int):
+        self.ids, self.groups = np.empty(16, np.int64), np.empty(16, np.int64)
+        self.sketches, self.n, self.met = np.empty((16, width), np.uint8), 0, 0
+
+    def _alike(self, sketch: np.ndarray, first: int, last: int) -> np.ndarray:
+        unlike = self.sketches[first:last] ^ sketch
+        return 1 - _COMMON_BITS[(unlike | unlike >> 1) & 0x55].sum(axis=1) / (4 * len(sketch))
+
+    def links_to(self, id: int, sketch: np.ndarray) -> list[tuple[int, int]]:
+        group, links = self.met, []
+        self.met += 1
+        share = self._alike(sketch, 0, min(self.n, FIRST_LOOK))
+        if self.n > FIRST_LOOK and not (share.max() >= ALIKE and (self.groups[: self.n] == self.groups[0]).all()):
+            share = np.concatenate([share, self._alike(sketch, FIRST_LOOK, self.n)])
+        alike = np.flatnonzero(share >= ALIKE)
+        met, first = np.unique(self.groups[alike], return_index=True)
+        links = [(int(self.ids[at]), id) for at in alike[first]]
+        if len(met):
+            group = met[0]
+            if len(met) > 1:
+                self.groups[: self.n][np.isin(self.groups[: self.n], met)] = group
+        if not len(share) or share.max() < SAME:
+            if self.n == len(self.ids):
+                self.ids, self.groups = (np.concatenate([x, np.empty_like(x)]) for x in (self.ids, self.groups))
+                self.sketches = np.concatenate([self.sketches, np.empty_like(self.sketches)])
+            self.ids[self.n], self.groups[self.n], self.sketches[self.n] = id, group, sketch
+            self.n += 1
+        return links
 
 
 def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links from rows that are sorted by band."""
-    rest = None
-    for batch in _with_end(batches):
-        parts = [x for x in (rest, batch) if x is not None]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts).combine_chunks()
-        bands = table["band"].to_numpy()
-        edges = np.flatnonzero(np.diff(bands, prepend=bands[:1] ^ 1))
-        if batch is not None:  # the last band may go on
-            rest = table.slice(edges[-1]).to_batches()[0]
-            table = table.slice(0, edges[-1])
-        else:
-            edges = np.append(edges, len(bands))
-        ids = table["id"].to_numpy()
-        width = ORDERS // 2
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, width)
+    """Candidate links from rows that are sorted by band. A band may go on over many batches."""
+    open_band, known = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bands, ids = batch["band"].to_numpy(), batch["id"].to_numpy()
+        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(bands)) + 1, [len(bands)]])
         links = []
-        for at in np.flatnonzero(np.diff(edges) > 1):
-            members = slice(edges[at], edges[at + 1])
-            links += _link_alike(ids[members], sketches[members])
+        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if last - first == 1 and last < len(bands) and bands[first] != open_band:
+                continue  # alone in its band
+            if bands[first] != open_band:
+                open_band, known = bands[first], _Band(sketches.shape[1])
+            for i in range(first, last):
+                links += known.links_to(int(ids[i]), sketches[i])
         yield pa.RecordBatch.from_arrays(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), schema=LINKS)
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def _shingles(column: pa.Array) -> pa.Array:
     sets = [np.split(hashes.view(np.int64), bounds[1:-1]) for hashes, bounds in shingle_sets(column)]
     return pa.array([s for part in sets for s in part], pa.list_(pa.int64()))
@@ -180,6 +191,43 @@ def _compare_sets(least: int):
     return compare
 
 
+def _confirmed(sets: DataFrame, least: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar sets (``id``, ``shingles``) of each group of candidates (``root``).
+
+    A group that is too large for a task is dealt into blocks. Sets are compared within each, then one set of every
+    component so found with those of the other blocks. That joins a group of copies however large it is. What
+    still lies apart from the group's largest component, rarely much, is compared with all blocks.
+    """
+    links_of = lambda groups, *by: groups.groupBy(*by).applyInArrow(_compare_sets(least), "a long, b long")
+    sizes = stored(sets.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks")))
+    large = small_side(sizes.where(F.col("blocks") > 1))
+    if large.isEmpty():
+        return links_of(sets, "root")
+    links = links_of(sets.join(large, "root", "left_anti"), "root")
+    dealt = sets.join(large, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = stored(dealt)
+    within = stored(links_of(dealt, "root", "block"))
+
+    def components(known: DataFrame) -> DataFrame:
+        found = connected_components(known).withColumnRenamed("root", "component").withColumnRenamed("node", "id")
+        return dealt.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    first = components(within).groupBy("root", "component").agg(F.min("id").alias("id")).select("id")
+    chosen = dealt.join(first, "id")
+    if chosen.count() < dealt.count():
+        within = stored(within.unionByName(_confirmed(chosen.select("root", "id", "shingles"), least)))
+    parts = stored(components(within).select("root", "id", "component"))
+    counts = parts.groupBy("root", "component").count()
+    most = counts.groupBy("root").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    apart = parts.join(most, "root").where(F.col("component") != F.col("largest")).select("id")
+    apart = stored(dealt.join(apart, "id").select("root", "id", "shingles", F.col("block").alias("part"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))).alias("block")
+    columns = ["root", "id", "shingles", "block", "part"]
+    across = dealt.join(apart.select("root", "part").distinct(), "root").select(*columns).where("block <> part")
+    across = across.unionByName(apart.select("root", "id", "shingles", "part", every).where("block <> part").select(*columns))
+    return links.unionByName(within).unionByName(links_of(across, "root", "block", "part"))
+
+
 def near_copy_groups(docs: DataFrame, id: str, text: str, least: int = 75) -> DataFrame:
     """Per document: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -193,29 +241,24 @@ def near_copy_groups(docs: DataFrame, id: str, text: str, least: int = 75) -> Da
     rows = stored(docs.select(F.col(id).cast("long").alias("id"), profile.alias("p")).select("id", "p.*"))
     content = ["n", "one", "two"]
     full = rows.where("n > 0 AND id IS NOT NULL")
-    sets = full.groupBy(*content).agg(F.min(F.struct("id", "bands", "sketch")).alias("first")).select(*content, "first.*")
+    sets = full.groupBy(*content).agg(F.min(F.struct("id", "bands", "sketch")).alias("first"), F.count("*").alias("copies"))
+    sets = sets.select(*content, "copies", "first.*")
     sets = stored(sets)
 
     banded = sets.select(F.explode("bands").alias("band"), "id", "sketch")
     banded = banded.repartition("band").sortWithinPartitions("band")
-    maybe = connected_components(banded.mapInArrow(_candidate_links, "a long, b long"))
+    maybe = small_side(connected_components(banded.mapInArrow(_candidate_links, "a long, b long")))
 
     # Full sets of all that have a candidate, by group of candidates. Their number grows with the corpus.
-    shingled = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text")).join(maybe.hint("merge"), "node")
+    shingled = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text")).join(maybe, "node")
     shingled = shingled.select(F.col("node").alias("id"), "root", F.arrow_udf(_shingles, "array<long>")("text").alias("shingles"))
-    shingled = stored(shingled)
-    blocks = shingled.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1), lambda k: F.struct(F.least(k, block).alias("low"), F.greatest(k, block).alias("high")))
-    grouped = shingled.join(blocks, "root").withColumn("pair", F.explode(pairs))
-    links = grouped.groupBy("root", "pair").applyInArrow(_compare_sets(least), "a long, b long")
-
-    roots = connected_components(links)
+
+    roots = connected_components(_confirmed(stored(shingled), least))
     smallest = roots.groupBy("root").agg(F.min("node").alias("component_id"))
     members = roots.join(smallest, "root").select(F.col("node").alias("id"), "component_id")
-    found = sets.select(*content, "id").join(members, "id", "left")
+    found = sets.select(*content, "copies", "id").join(small_side(members), "id", "left").where("copies > 1 OR component_id IS NOT NULL")
     found = found.select(*content, F.coalesce("component_id", "id").alias("component_id"))
-    whole = rows.select("id", *content).join(found, content, "left")
+    whole = rows.select("id", *content).join(small_side(found), content, "left")
     component = F.coalesce("component_id", "id")
     return whole.select(
         "id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
