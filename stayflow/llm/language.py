@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.automaton import SuffixAutomaton
@@ -16,7 +16,8 @@ from stayflow.llm.frames import fold_of
 from stayflow.llm.words import TextSlice, text_slices, translated
 from stayflow.sources.tables import read_table
 
-#: Labelled text per language that the automata hold, in bytes, and the sizes of texts taken for it.
+#: Labelled text per language that the automata hold, in bytes; texts of these sizes are taken first, then parts of longer
+#: ones, then shorter ones.
 FIT_BYTES, FIT_TEXT_BYTES = 24_000, (200, 6_000)
 #: Texts are parsed in blocks of so many bytes, all blocks at once.
 BLOCK = 128
@@ -54,9 +55,12 @@ class PhraseTable:
             self.roots.append(int(rows[0]) // 2)
             base += len(states)
         self.table = np.concatenate(tables).astype(np.int32).ravel()
+        # Matches grow with the logarithm of the text they are looked up in, so a small sample isn't held against its language.
+        lengths = np.log([max(len(text), 2) for text in texts])
+        self.weights = lengths / lengths.max()
 
     def phrases(self, texts: TextSlice) -> np.ndarray:
-        """How many phrases each text (row) takes in each language (column)."""
+        """How many phrases each text (row) takes in each language (column), at equal amounts of known text."""
         sizes = np.diff(texts.bounds)
         blocks = -(-sizes // BLOCK)
         first = np.cumsum(blocks) - blocks
@@ -70,28 +74,33 @@ class PhraseTable:
             ended += step & 1
             state = step >> 1
         totals = np.concatenate([np.zeros((len(state), 1), np.int64), np.cumsum(ended, axis=1)], axis=1)
-        return (totals[:, first + blocks] - totals[:, first]).T + blocks[:, None]
+        return ((totals[:, first + blocks] - totals[:, first]).T + blocks[:, None]) * self.weights
 
 
 def fit_languages(labelled: DataFrame, text: str, language: str) -> PhraseTable:
     """Build the phrase table from a bounded sample of labelled texts of each language.
 
-    Rows without a label don't count. There may be as many languages as fit on the driver with
-    ``FIT_BYTES`` of text each.
+    Rows without a label or text don't count, and copies count once. Every language with a text is in the table. There
+    may be as many languages as fit on the driver with ``FIT_BYTES`` of text each.
     """
-    size = F.octet_length(text)
-    rows = labelled.where(F.col(language).isNotNull() & size.between(*FIT_TEXT_BYTES))
-    rows = rows.select(F.col(language).alias("language"), F.col(text).alias("text"))
-    sizes = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
-    samples = {r["language"]: b"" for r in sizes}
-    if not samples:
+    size, (least, most) = F.octet_length(text), FIT_TEXT_BYTES
+    rows = labelled.where(F.col(language).isNotNull() & (size > 0)).select(F.col(language).alias("language"), F.col(text).alias("text"))
+    size = F.octet_length("text")
+    kind = F.when(size > most, 1).when(size < least, 2).otherwise(0)
+    texts = rows.select("language", kind.alias("kind"), F.xxhash64("text").alias("draw"), F.least(size, F.lit(most)).alias("size")).distinct()
+    order = Window.partitionBy("language").orderBy("kind", "draw")
+    # No more texts are needed than bytes, and of those only as many as fill the sample.
+    first = texts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FIT_BYTES)
+    first = first.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < FIT_BYTES)
+    chosen = {(r["language"], r["draw"]): r["rank"] for r in first.select("language", "draw", "rank").collect()}
+    if not chosen:
         return PhraseTable({UNKNOWN_LANGUAGE: b""})
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["language"], min(1.0, 4 * FIT_BYTES / r["bytes"]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    near = rows.where(draw < share[F.col("language")]).dropDuplicates()
-    for row in near.orderBy(draw, "text").collect():
-        if len(samples[row["language"]]) < FIT_BYTES:
-            samples[row["language"]] += row["text"].encode() + b" "
+    wanted = labelled.sparkSession.createDataFrame([(*key, rank) for key, rank in chosen.items()], "language string, draw long, rank int")
+    found = rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(wanted), ["language", "draw"])
+    found = found.groupBy("language", "rank").agg(F.first(F.substring("text", 1, most)).alias("text"))
+    samples: dict[str, bytes] = {}
+    for row in found.orderBy("language", "rank").collect():
+        samples[row["language"]] = samples.get(row["language"], b"") + row["text"].encode()[:most] + b" "
     return PhraseTable(samples)
 
 

@@ -137,7 +137,8 @@ def fit_weights(pages: DataFrame, id: str, page: str) -> dict[str, float]:
     for row in rows.where(F.col("pages") > FIT_PAGES // 1000).collect():
         name, inside, outside = row["name"], row["inside"], row["outside"]
         if name.startswith("<"):
-            weights[name] = float(np.clip(np.log((inside + 5) / (outside + 5)) - 1, -3, -0.1))
+            # A tag that labelled articles lack may well occur in others, so none costs more than half a word.
+            weights[name] = float(np.clip(np.log((inside + 5) / (outside + 5)) - 1, -0.5, -0.1))
         elif name.startswith("-"):
             weights[name] = float(np.clip(np.log((inside + 1) / (outside + 20)), -3, -0.5))
         else:
@@ -160,14 +161,20 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def extract(page: str, weights: dict[str, float]) -> str:
     """The main text of a page, with one blank for white space and between blocks."""
     parts = pieces(page)
+    labelled = any(p.main for p in parts)
     scores = []
     for p in parts:
-        if p.held and not p.main:
-            scores.append(0.0)  # a box in an article is left out, however long, and doesn't end the run
+        size = 0 if p.text is None else len(p.text.split())
+        if p.held and (p.text is None or not p.main):
+            scores.append(0.0)  # neither tags nor boxes within an article end the run, however many; boxes are left out
         elif p.text is None:
             scores.append(weights.get("<" + p.tag, -0.2))
+        elif p.held:
+            scores.append(max(weights.get(p.kind, 1.0), 0.1) * size)
+        elif labelled:
+            scores.append(-1.0 * size)  # the page tells where its main part is
         else:
-            scores.append(weights.get(p.kind, -1.0 if p.kind.startswith("-") else 1.0) * len(p.text.split()))
+            scores.append(weights.get(p.kind, -1.0 if p.kind.startswith("-") else 1.0) * size)
     start, end = best_run(scores)
     kept = []
     for p, score in zip(parts[start:end], scores[start:end]):

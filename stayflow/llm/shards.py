@@ -35,36 +35,47 @@ def _below(bounds: list[int], value: Column) -> Column:
     return block * step + count(F.element_at(F.array(*map(array, parts)), block + 1))
 
 
-def _place_large(large: DataFrame, shards: int) -> DataFrame:
-    """Give the largest remaining row to the least filled shard, again and again.
+def _place_large(large: DataFrame, shards: int, room: int) -> DataFrame:
+    """Deal the largest rows: each key's together to the least filled shard while they fit into its ``room``, then
+    the rest one by one, largest first.
 
     There are fewer than ``shards * LARGE_SHARE`` such rows in any table.
     """
-    order = Window.orderBy(F.desc("size"), "key", "tie")
-    ranked = large.withColumn("rank", F.row_number().over(order))
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), shards).alias("loads"), F.array().cast("array<int>").alias("chosen")
-    )
-
-    def add(state: Column, size: Column) -> Column:
-        loads = state["loads"]
-        at = F.array_position(loads, F.array_min(loads)).cast("int")
-        filled = F.transform(loads, lambda x, i: F.when(i + 1 == at, x + size).otherwise(x))
-        return F.struct(filled.alias("loads"), F.array_append(state["chosen"], at - 1).alias("chosen"))
-
-    sizes = F.transform(F.array_sort(F.collect_list(F.struct("rank", "size"))), lambda x: x["size"])
-    plan = ranked.agg(F.aggregate(sizes, start, add, lambda s: s["chosen"]).alias("chosen"))
-    placed = ranked.join(F.broadcast(plan)).withColumn("shard", F.element_at("chosen", F.col("rank")))
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy("rank")) - 1
-    return placed.withColumn("slot", slot.cast("bigint")).drop("chosen", "rank")
+    by_size = Window.orderBy(F.desc("together"), "key")
+    ranked = large.withColumn("together", F.sum("size").over(Window.partitionBy("key"))).withColumn("group", F.dense_rank().over(by_size))
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("size"), "key", "tie")))
+
+    def deal(sizes: Column, start: Column, most: int | None) -> Column:
+        """Shard of each size in turn, -1 if it is too much for all of them, and what the shards hold in the end."""
+
+        def add(state: Column, size: Column) -> Column:
+            loads = state["loads"]
+            least = F.array_position(loads, F.array_min(loads)).cast("int")
+            at = least if most is None else F.when(F.array_min(loads) + size <= most, least).otherwise(0)
+            filled = F.transform(loads, lambda x, i: F.when(i + 1 == at, x + size).otherwise(x))
+            return F.struct(filled.alias("loads"), F.array_append(state["chosen"], at - 1).alias("chosen"))
+
+        return F.aggregate(sizes, F.struct(start.alias("loads"), F.array().cast("array<int>").alias("chosen")), add)
+
+    sizes = lambda order, size: F.transform(F.array_sort(F.collect_set(F.struct(order, F.col(size).alias("size")))), lambda x: x["size"])
+    none = F.array_repeat(F.lit(0).cast("bigint"), shards)
+    groups = ranked.agg(deal(sizes("group", "together"), none, room).alias("plan"))
+    ranked = ranked.join(F.broadcast(groups)).withColumn("shard", F.element_at("plan.chosen", F.col("group")))
+    whole, apart = ranked.where("shard >= 0"), ranked.where("shard < 0")
+    apart = apart.withColumn("turn", F.row_number().over(Window.orderBy("rank")))
+    rest = apart.agg(deal(sizes("turn", "size"), F.first("plan.loads"), None).alias("rest"))
+    apart = apart.join(F.broadcast(rest)).withColumn("shard", F.element_at("rest.chosen", F.col("turn")))
+    placed = whole.unionByName(apart.select(*whole.columns))
+    slot = F.row_number().over(Window.partitionBy("shard").orderBy("group", "rank")) - 1
+    return placed.select(*large.columns, "shard", slot.cast("bigint").alias("slot"))
 
 
 def shard_by_size(rows: DataFrame, shards: int, size: str, key: str, tie: str) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless within the shard, from 0) to every row.
 
     ``size`` and ``key`` are whole numbers, ``size`` positive. Shards differ by about one
-    small row; rows with equal keys stay next to each other and share a shard unless a shard
-    ends among them. ``tie`` orders rows of one key. A null key or tie sorts first, repeated rows
+    small row; rows with equal keys share a shard unless one ends among them or has no room for all, and large
+    and small ones each lie next to each other in it. ``tie`` orders rows of one key. A null key or tie sorts first, repeated rows
     each get a place, and an empty table stays empty. Columns other than the three aren't kept.
     """
     rows = stored(rows.select(F.col(size).alias("size"), F.col(key).alias("key"), F.col(tie).alias("tie")))
@@ -74,7 +85,7 @@ def shard_by_size(rows: DataFrame, shards: int, size: str, key: str, tie: str) -
     if not positive:
         raise ValueError("sizes must be positive")
     limit = total // (shards * LARGE_SHARE)
-    large = stored(_place_large(rows.where(F.col("size") > limit), shards))
+    large = stored(_place_large(rows.where(F.col("size") > limit), shards, total // shards))
     taken = {r["shard"]: (r["bytes"], r["n"]) for r in large.groupBy("shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     small = rows.where(F.col("size") <= limit)
     rest = total - sum(b for b, _ in taken.values())
