@@ -3,14 +3,11 @@
 Every text of a source gets the same expected number of copies. Its whole part is certain;
 for the rest, chances move to 0 or 1 in directions that change neither the number of texts
 nor that of words. What such a flight leaves open is a text or two of each block, which
-fly on together, until the last two of a source are rounded.
+fly on together, until the last few of a source are rounded to come nearest to its target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +21,8 @@ from stayflow.sources.tables import read_table
 BLOCK_ROWS = 4_096
 #: Rows of more than this part of their source's size are settled before the others; there are fewer in each.
 LARGE_SHARE = 1_000
+#: Texts that are left for landing, where every way to settle them is tried.
+LANDING = 10
 _SETTLED = 1e-9
 
 
@@ -54,11 +53,8 @@ def _move(places: list[int], steps: list[float], chances: list[float], draw: flo
         chances[i] = 0.0 if moved < _SETTLED else 1.0 if moved > 1 - _SETTLED else moved
 
 
-def fly(sizes: list[float], chances: list[float], draws: list[float], land: bool = False) -> None:
-    """Settle chances in place, so that neither their sum nor that of the sizes they stand for changes.
-
-    Two at most stay open. With ``land`` these are settled too: one keeps the sum of sizes, the last is drawn.
-    """
+def fly(sizes: list[float], chances: list[float], draws: list[float]) -> None:
+    """Settle chances in place, so that neither their sum nor that of the sizes they stand for changes. Two at most stay open."""
     free: list[int] = []
     for k in range(len(sizes)):
         if 0 < chances[k] < 1:
@@ -67,62 +63,73 @@ def fly(sizes: list[float], chances: list[float], draws: list[float], land: bool
             a, b, c = (sizes[i] for i in free)
             _move(free, [b - c, c - a, a - b] if a != b or b != c else [1, -1, 0], chances, draws[k])
             free = [i for i in free if 0 < chances[i] < 1]
-    while land and free:
-        steps = [sizes[free[1]], -sizes[free[0]]] if len(free) == 2 and any(sizes[i] for i in free) else [1.0]
-        draws[free[0]] = draws[free[0]] * 69_069 % 1  # may have been used before
-        _move(free[: len(steps)], steps, chances, draws[free[0]])
-        free = [i for i in free if 0 < chances[i] < 1]
-
-
-def _flights(land: bool):
-    """Fly through rows that are sorted by source and block. The few open ones go on with the next batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, last = None, None
-        for batch in _with_end(batches):
-            parts = [x for x in (rest, batch) if x is not None and x.num_rows]
-            rest = None
-            if not parts:
-                continue
-            table = pa.Table.from_batches(parts).combine_chunks()
-            groups = list(zip(table["group"].to_pylist(), table["block"].to_pylist()))
-            sizes, chances, draws = (table[c].to_pylist() for c in ("size", "chance", "draw"))
-            last, at, held = groups[-1], 0, []
-            for group, rows in groupby(groups):
-                end = at + sum(1 for _ in rows)
-                part, goes_on = chances[at:end], batch is not None and group == last
-                fly(sizes[at:end], part, draws[at:end], land and not goes_on)
-                chances[at:end] = part
-                held = [i for i in range(at, end) if goes_on and 0 < chances[i] < 1]
-                at = end
-            table = table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
-            if held:
-                rest = table.take(held).combine_chunks().to_batches()[0]
-                kept = np.ones(len(table), bool)
-                kept[held] = False
-                table = table.filter(pa.array(kept))
-            yield from table.to_batches()
 
-    return run
+
+def land(sizes: list[float], chances: list[float]) -> None:
+    """Settle the few open chances in the way that comes nearest to both sums, that of the sizes first."""
+    free = [i for i, c in enumerate(chances) if 0 < c < 1]
+    ways = np.arange(1 << len(free))[:, None] >> np.arange(len(free)) & 1
+    miss = ways - np.array([chances[i] for i in free])
+    weights = np.array([sizes[i] for i in free])
+    best = np.argmin(np.abs(miss @ weights) + 0.01 * weights.sum() / max(1, len(free)) * np.abs(miss.sum(axis=1)))
+    for i, taken in zip(free, ways[best]):
+        chances[i] = float(taken)
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def _settle_largest(sizes: list[float], chances: list[float], draws: list[float]) -> None:
+    """Settle texts of equal chance in descending order of size, as long as the others can make up for each.
+
+    All others move at once, by an amount that is linear in their size and keeps both sums. So their chances stay
+    a straight line over size, and the texts left for ``fly`` are the smallest.
+    """
+    level, slope = chances[0], 0.0
+    n, total, squares, at = len(sizes), sum(sizes), sum(s * s for s in sizes), 0
+    for at, size in enumerate(sizes):
+        n, total, squares = n - 1, total - size, squares - size * size
+        spread = n * squares - total * total
+        if n < LANDING or spread <= 1e-9 * n * squares:
+            break
+        chance = level + slope * size
+        settled = float(draws[at] < chance)
+        moved = (settled - chance) / spread
+        next_level, next_slope = level - moved * (squares - size * total), slope - moved * (n * size - total)
+        if not all(0 < next_level + next_slope * s < 1 for s in (sizes[at + 1], sizes[-1])):
+            break
+        chances[at], level, slope = settled, next_level, next_slope
+    for i in range(at, len(sizes)):
+        chances[i] = level + slope * sizes[i]
+
+
+def _flight(last: bool):
+    """Fly through the texts of one block; in the last one of a source, the smallest few land."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("size", "descending"), ("draw", "ascending")])
+        sizes, chances, draws = (block[c].to_pylist() for c in ("size", "chance", "draw"))
+        if 0 < chances[0] < 1 and len(set(chances)) == 1:
+            _settle_largest(sizes, chances, draws)
+        ahead = len(sizes) - LANDING if last else len(sizes)
+        if ahead > 0:
+            flown = chances[:ahead]
+            fly(sizes[:ahead], flown, draws[:ahead])
+            chances[:ahead] = flown
+        if last:
+            land(sizes, chances)
+        return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
+
+    return run
 
 
 def _settled(rows: DataFrame, turn: int = 0) -> DataFrame:
     """Rows (``group``, ``id``, ``size``, ``chance``, ``whole``) with chances of 0 and 1 alone."""
     counts = rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     counts = stored(counts)
-    land = (counts.agg(F.max("blocks")).first()[0] or 1) == 1
+    last = (counts.agg(F.max("blocks")).first()[0] or 1) == 1
     seed = F.xxhash64("id", F.lit(turn))
     dealt = rows.join(small_side(counts), "group").withColumn("block", F.pmod(seed, F.col("blocks"))).drop("blocks")
-    # Large texts fly first, so that small ones stay open.
     dealt = dealt.withColumn("draw", F.pmod(F.xxhash64("id", "size", F.lit(turn)), F.lit(1 << 52)) / float(1 << 52))
-    dealt = dealt.repartition("group", "block").sortWithinPartitions("group", "block", F.desc("size"), "draw", "id")
-    flown = dealt.mapInArrow(_flights(land), dealt.schema).drop("block", "draw")
-    if land:
+    flown = dealt.groupBy("group", "block").applyInArrow(_flight(last), dealt.schema).drop("block", "draw")
+    if last:
         return flown
     flown = stored(flown)
     still = F.col("chance").between(_SETTLED, 1 - _SETTLED)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayflow.llm import mixing
-from stayflow.llm.mixing import fly, mixed, source_targets
+from stayflow.llm.mixing import _settle_largest, fly, land, mixed, source_targets
 
 
 def plain_targets(sources, share, most):
@@ -38,15 +38,26 @@ def test_a_flight_keeps_both_sums():
     assert sum(0 < c < 1 for c in chances) <= 2
     assert sum(chances) == pytest.approx(0.37 * 500)
     assert sum(c * s for c, s in zip(chances, sizes)) == pytest.approx(0.37 * sum(sizes))
-    fly(sizes, chances, [rng.random() for _ in sizes], land=True)
+    land(sizes, chances)
     assert set(chances) == {0.0, 1.0}
 
 
+def test_the_largest_are_settled_first_and_made_up_for():
+    rng = random.Random(6)
+    sizes = sorted((float(rng.randint(1, 2000)) for _ in range(60)), reverse=True)
+    for chance in (0.1, 0.5, 0.83):
+        chances = [chance] * 60
+        draws = [rng.random() for _ in sizes]
+        _settle_largest(sizes, chances, draws)
+        assert sum(c * s for c, s in zip(chances, sizes)) == pytest.approx(chance * sum(sizes)) and sum(chances) == pytest.approx(chance * 60)
+        assert sum(c in (0.0, 1.0) for c in chances) >= 25
+
+
 def test_chances_are_kept_on_average():
     rng, hits = random.Random(4), [0] * 6
     for _ in range(4000):
         chances = [0.25] * 6
-        fly([1, 2, 3, 5, 8, 13], chances, [rng.random() for _ in range(6)], land=True)
+        fly([1, 2, 3, 5, 8, 13], chances, [rng.random() for _ in range(6)])
         hits = [h + c for h, c in zip(hits, chances)]
     assert all(abs(h / 4000 - 0.25) < 0.03 for h in hits)
 
