@@ -34,8 +34,6 @@ _LOWER = bytes(range(256)).lower()
 #: Marks the bytes that long runs consist of, so that texts without one are passed over quickly.
 _IN_HEX = bytes(b in b"0123456789abcdef" for b in range(256))
 _IN_TOKEN = bytes(chr(b).isalnum() or b in b"_+/-" if b < 128 else False for b in range(256))
-#: Every candidate matches one of these two: a named assignment, or a run that is long enough.
-_SUSPECT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|[A-Za-z0-9_+/-]{20}"""
 SPANS = "array<struct<start:int,kind:int,end:int,secret:string>>"
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("secret", pa.string())])
 
@@ -92,11 +90,6 @@ def _candidates(column: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(("start", "kind", "end", "secret"), f)) for f in r] for r in rows], pa.list_(_SPAN))
 
 
-def may_hold_secrets(text: str | Column) -> Column:
-    """False only for texts without candidates, null ones among them; found without leaving the JVM."""
-    return F.coalesce(F.rlike(text, F.lit(_SUSPECT)), F.lit(False))
-
-
 def candidate_spans(text: str | Column) -> Column:
     """Spans of the candidates in code points (end exclusive), each with its secret's SHA-256."""
     return F.arrow_udf(_candidates, SPANS)(text)
