@@ -21,11 +21,14 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, drawn by a hash of ``key``: the same rows on every run.
+    """The rows of at most ``rows`` keys, drawn by a hash of ``key``: the same on every run. Null keys are never drawn.
 
-    A first filter by hash leaves little more than ``rows`` rows to order, however large the table is.
+    A first filter by hash leaves little more than ``rows`` keys to order, however large the table is; the rows
+    themselves stay where they are.
     """
-    total = df.select(key).count()
+    keys = df.select(key).where(F.col(key).isNotNull())
+    total = keys.count()
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30))
-    near = df.where(draw < int((1 << 30) * min(1.0, 1.3 * rows / max(total, 1) + 1e-6)))
-    return near.orderBy(draw, key).limit(rows)
+    near = keys.where(draw < int((1 << 30) * min(1.0, 1.3 * rows / max(total, 1) + 1e-6)))
+    drawn = near.distinct().orderBy(draw, key).limit(rows)
+    return df.join(F.broadcast(drawn), key, "left_semi")
