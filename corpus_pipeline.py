@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm import contamination, near_copies, secrets, tokens, toxicity
-from stayflow.operators.joins import small_side
+from stayflow.llm.frames import stored
 from stayflow.sources.tables import read_table
 from stayflow.workspace import new_work_dir
 
@@ -39,17 +39,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with marks in place of the secrets in their texts."""
-    key = F.xxhash64("doc_id", "text")
-    keyed = docs.select(key.alias("key"), "text", "source", "doc_id")
-    found = secrets.secret_spans(keyed, "key", "text", owner="source", repository="doc_id")
-    # Few texts hold any, so the others aren't moved, nor handed to the function that puts in the marks.
-    found = small_side(found.where(F.size("spans") > 0).dropDuplicates(["id"]))
-    joined = docs.withColumn("_key", key).join(found.select(F.col("id").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
-    held = F.col("_spans").isNotNull()
-    joined = joined.withColumn("_masked", secrets.redacted(F.when(held, F.col("text")), "_spans"))
-    masked = joined.withColumn("text", F.when(held, F.col("_masked")).otherwise(F.col("text")))
-    length = F.when(held, F.char_length("_masked").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(*docs.columns)
+    # Few texts have candidates, so only those are stored, matched with what the whole corpus tells of them, and changed.
+    holds = F.size(secrets.candidate_spans("text")) > 0
+    suspects = stored(docs.where(holds))
+    keyed = suspects.select(F.xxhash64("doc_id", "text").alias("key"), "text", "source", "doc_id")
+    found = secrets.secret_spans(keyed, "key", "text", owner="source", repository="doc_id").dropDuplicates(["id"])
+    masked = suspects.join(found.hint("merge"), F.xxhash64("doc_id", "text") == F.col("id"))
+    length = F.when(F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    masked = masked.withColumn("text", secrets.redacted("text", "spans")).withColumn("n_chars", length)
+    return docs.where(~holds).unionByName(masked.select(*docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
