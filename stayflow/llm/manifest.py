@@ -31,7 +31,8 @@ def _placed(leaves: DataFrame) -> DataFrame:
     """
     order = ["tree", "key", "leaf"]
     at = F.monotonically_increasing_id()
-    dealt = stored(leaves).repartitionByRange(*order)  # which looks at the leaves twice.sortWithinPartitions(*order)
+    leaves = stored(leaves)  # dealing by ranges looks at them twice
+    dealt = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
     dealt = stored(dealt.withColumn("range", F.spark_partition_id()).withColumn("at", at))
     parts = dealt.groupBy("tree", "range").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
     tree = Window.partitionBy("tree")
