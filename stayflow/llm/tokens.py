@@ -29,6 +29,23 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 BLANK, LETTER, DIGIT, OTHER, MARK = range(5)
 #: Endings that are words by themselves after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+#: Letters and digits that Unicode has had since version 16, which Python's own tables may lack: first, last, kind.
+NEWER_CHARACTERS = [
+    (0x1C89, 0x1C8A, LETTER), (0xA7CB, 0xA7CD, LETTER), (0xA7DA, 0xA7DC, LETTER), (0x105C0, 0x105F3, LETTER),
+    (0x10D40, 0x10D49, DIGIT), (0x10D4A, 0x10D65, LETTER), (0x10D6F, 0x10D85, LETTER), (0x10EC2, 0x10EC4, LETTER),
+    (0x11380, 0x11389, LETTER), (0x1138B, 0x1138B, LETTER), (0x1138E, 0x1138E, LETTER), (0x11390, 0x113B5, LETTER),
+    (0x113B7, 0x113B7, LETTER), (0x113D1, 0x113D1, LETTER), (0x113D3, 0x113D3, LETTER), (0x116D0, 0x116E3, DIGIT),
+    (0x11BC0, 0x11BE0, LETTER), (0x11BF0, 0x11BF9, DIGIT), (0x13460, 0x143FA, LETTER), (0x16100, 0x1611D, LETTER),
+    (0x16130, 0x16139, DIGIT), (0x16D40, 0x16D6C, LETTER), (0x16D70, 0x16D79, DIGIT), (0x18CFF, 0x18CFF, LETTER),
+    (0x1CCF0, 0x1CCF9, DIGIT), (0x1E5D0, 0x1E5ED, LETTER), (0x1E5F0, 0x1E5F0, LETTER), (0x1E5F1, 0x1E5FA, DIGIT),
+]
+#: Capitals that are as new, and how far their small letters lie from them: first, last, distance.
+NEWER_CAPITALS = [
+    (0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, 0x264 - 0xA7CB), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1),
+    (0xA7D4, 0xA7D4, 1), (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, 0x19B - 0xA7DC), (0x10D50, 0x10D65, 0x20), (0x16EA0, 0x16EB8, 0x1B),
+]
+_SMALL = {chr(c): chr(c + distance) for first, last, distance in NEWER_CAPITALS for c in range(first, last + 1)}
+_CAPITALS = re.compile(f"[{''.join(_SMALL)}]")
 _NEVER = np.int32(1 << 30)
 
 
@@ -43,9 +60,19 @@ def _character_kinds() -> np.ndarray:
     kinds = {"L": LETTER, "N": DIGIT, "Z": BLANK}
     table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
     table[[*range(0x09, 0x0E), 0x85]] = BLANK
+    for first, last, kind in NEWER_CHARACTERS:
+        table[first : last + 1] = kind
     return table
 
 
+def _lower(text: str) -> str:
+    if text.isascii():
+        return text.lower()
+    # Capital sigma has two small forms; the vocabulary's rule always takes the first.
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    return _CAPITALS.sub(lambda found: _SMALL[found[0]], text)
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places of several ranges, one range after the other."""
     ends = np.cumsum(sizes)
@@ -145,8 +172,7 @@ class WordEncoder:
             begun, at = place, 0
             for mark in [*self.marks.finditer(text), None]:
                 part = text[at : mark.start() if mark else None]
-                # Capital sigma has two small forms; the vocabulary's rule always takes the first.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                part = _lower(part)
                 parts.append(part + " ")
                 place += len(part)
                 if mark:
