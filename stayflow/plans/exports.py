@@ -69,6 +69,7 @@ def replace_months(batch: DataFrame, table_path: str) -> None:
     their rows; loading the same batch again leaves the same table.
     """
     with_month = batch.select(*SEARCH_FIELDS).withColumn("month", utc_month(F.col("date_time")))
+    with_month = with_month.hint("rebalance", "month")  # few files a month, and large months over several tasks
     (
         with_month.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

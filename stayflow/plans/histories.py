@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayflow.functions.time import utc_date
 from stayflow.schema import HOTEL_KEY
 from stayflow.sources.tables import read_searches
 from stayflow.workspace import new_work_dir
@@ -18,7 +19,7 @@ def _before(moments: DataFrame, keys: list[str], totals: dict[str, tuple[Callabl
     ``moments`` has one row for each ``date_time`` of a key. Days are summed first and run through by themselves, so
     that a task never holds more than a day, or one row a day, of even the most active user.
     """
-    moments = moments.withColumn("_day", F.to_date("date_time"))
+    moments = moments.withColumn("_day", utc_date(F.col("date_time")))
     days = moments.groupBy(*keys, "_day").agg(*[total(column).alias(f"_{name}") for name, (total, column) in totals.items()])
     by_day = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(*keys, "_day", *[total(f"_{name}").over(by_day).alias(f"_{name}") for name, (total, _) in totals.items()])

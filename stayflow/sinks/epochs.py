@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -103,20 +103,26 @@ def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def write_epoch(
-    batch: DataFrame, epoch_id: int, path: str, keep: Callable[[DataFrame], DataFrame] | None = None, replace: bool = False
+    batch: DataFrame,
+    epoch_id: int,
+    path: str,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    replace: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Add micro-batch ``epoch_id`` of the running stream to the output at ``path``, unless it is there already.
 
     A negative ``epoch_id`` stands for a load by itself. Numbered batches written outside a stream count as one stream.
     ``keep`` tells which rows of merged batches still count: all by default, else for example ``latest_by`` a key.
-    ``replace`` takes all earlier parts out of the output, those of other writers included.
+    ``replace`` takes all earlier parts out of the output, those of other writers included. ``partition_by`` names
+    columns by whose values the files of this batch are divided.
     """
     spark = batch.sparkSession
     stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     if 0 <= epoch_id <= current_version(spark, path).streams.get(stream, -1):
         return
     name = uuid.uuid4().hex
-    batch.write.parquet(f"{path.rstrip('/')}/data/{PART}={name}")
+    batch.write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/data/{PART}={name}")
 
     def add(version: Version) -> bool:
         if epoch_id >= 0:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayflow.schema import SEARCH_SCHEMA
+from stayflow.functions.messages import string_schema
+from stayflow.functions.values import typed_search_columns
+from stayflow.schema import SEARCH_FIELDS, SEARCH_SCHEMA
 
 
 def read_search_csv(spark: SparkSession, path: str, sep: str = ",", **options: str) -> DataFrame:
@@ -21,6 +24,17 @@ def read_search_csv(spark: SparkSession, path: str, sep: str = ",", **options: s
     return reader.schema(SEARCH_SCHEMA).csv(path)
 
 
+def read_search_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of search exports by the same strict rules as export lines and messages.
+
+    Fields are taken by position and may hold quoted separators and line breaks; a value that isn't wholly valid for
+    its column is null. A file is read by one task, since only its beginning tells which quotes are open.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    text = reader.schema(string_schema(SEARCH_FIELDS)).csv(path)
+    return text.select(*typed_search_columns(lambda name, _: F.col(name)))
+
+
 def read_delimited_strings(spark: SparkSession, path: str, sep: str = ",", **options: str) -> DataFrame:
     """Read a delimited file whose first line names the fields; every value stays text.
 
