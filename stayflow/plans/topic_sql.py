@@ -204,6 +204,17 @@ SELECT * FROM ({TYPED_MESSAGES_SQL}) WHERE user_id IS NOT NULL AND date_time IS
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_time DESC, "partition" DESC, "offset" DESC) = 1
 """
 
+STREAM_SEARCH_OUTCOMES_SQL = f"""
+WITH m AS (SELECT * FROM ({TYPED_MESSAGES_SQL}) WHERE user_id IS NOT NULL AND date_time IS NOT NULL
+           AND hotel_continent IS NOT NULL AND hotel_country IS NOT NULL AND hotel_market IS NOT NULL)
+SELECT s."partition", s."offset", s.user_id, s.hotel_continent, s.hotel_country, s.hotel_market,
+       s.date_time AS searched_at, min(b.date_time) AS booked_at
+FROM m s LEFT JOIN m b ON b.is_booking = 1 AND b.user_id = s.user_id AND b.hotel_continent = s.hotel_continent
+ AND b.hotel_country = s.hotel_country AND b.hotel_market = s.hotel_market
+ AND b.date_time BETWEEN s.date_time AND s.date_time + INTERVAL 168 HOUR
+WHERE s.is_booking = 0 GROUP BY ALL
+"""
+
 SHARED_INDEX_WRITERS_SQL = f"""
 SELECT topic AS writer, topic || '-' || CAST("partition" AS VARCHAR) || '-' || CAST("offset" AS VARCHAR) AS source_id,
        {_document_fields("doc")}

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayflow.functions.messages import decode_columns, payload_text
 from stayflow.functions.values import parse_utc_timestamp
-from stayflow.plans.topics import discover_schema
+from stayflow.operators.joins import small_side
+from stayflow.plans.topics import discover_schema, typed_messages
+from stayflow.schema import SEARCH_SCHEMA
 from stayflow.sinks.epochs import read_epochs, write_epoch
 from stayflow.sinks.index import IndexMapping, IndexSink
 from stayflow.sources.topic import TopicSource, record_id
@@ -121,6 +123,40 @@ def read_dated_index(spark: SparkSession, sink: IndexSink, index: str, quarantin
     return indexed.unionByName(refused.select("doc_id", F.lit("rejected").alias("status"), F.lit(None).cast("timestamp").alias("date_time"), "rejected_text"))
 
 
+PLACED_DOCUMENT = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *SEARCH_SCHEMA.fields,
+    T.StructField("destination_name", T.StringType()), T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+])
+
+
+def start_index_with_destinations(
+    spark: SparkSession,
+    source: TopicSource,
+    lookups: DataFrame,
+    sink: IndexSink,
+    index: str,
+    checkpoint: str,
+    mapping: IndexMapping = IndexMapping(),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Create ``index`` if it is absent, then stream the topic's searches into it, with the name and position of their destination.
+
+    ``lookups`` has one record for a destination (``srch_destination_id``, ``name``, ``latitude``, ``longitude``) and is
+    stored once, not read again for every batch. A search without a known destination is indexed all the same. The id of
+    a document is that of its record, so a repeated batch adds nothing.
+    """
+    sink.create(spark, index, mapping)
+    places = small_side(lookups.select("srch_destination_id", F.col("name").alias("destination_name"), "latitude", "longitude"))
+    documents = typed_messages(source.read_stream(spark)).join(places, "srch_destination_id", "left").select(*PLACED_DOCUMENT.names)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        named = batch.withColumn("doc_id", F.concat_ws("-", F.lit(source.topic), "partition", "offset"))
+        sink.write_batch(named, epoch_id, index, id_column="doc_id", mapping=mapping)
+
+    writer = documents.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def start_topics_to_indexes(
     spark: SparkSession,
     source: TopicSource,

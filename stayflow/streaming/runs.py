@@ -33,6 +33,7 @@ from stayflow.streaming.indexing import (
     start_topics_to_indexes,
     to_documents,
 )
+from stayflow.streaming.outcomes import read_search_outcomes, start_search_outcomes
 from stayflow.streaming.sessions import read_sessions, start_user_sessions
 from stayflow.workspace import new_work_dir
 
@@ -163,6 +164,14 @@ def stream_latest_search_per_user_job(spark: SparkSession, tables_dir: str) -> D
     return AG.read_latest_searches(spark, f"{base}/latest")
 
 
+def stream_search_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search in the topic stream, with the booking of the same hotel within a week, once caught up."""
+    base = new_work_dir(spark, "outcomes-stream")
+    run_to_end(start_search_outcomes(spark, topic_stream(spark, tables_dir), f"{base}/outcomes", f"{base}/checkpoint",
+                                     trigger=AVAILABLE_NOW))
+    return read_search_outcomes(spark, f"{base}/outcomes")
+
+
 def exports_to_search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all exports to their topics, then archive and index every topic; the documents of all indexes."""
     base = new_work_dir(spark, "exports-to-index")
