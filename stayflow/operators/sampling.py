@@ -1,11 +1,11 @@
 """Exact-size stratified sampling without replacement.
 
-Every row draws a seeded uniform key; a stratum's sample is its q rows with the
-smallest keys. The key range of each stratum is cut into buckets of about
-``rows_per_bucket`` rows, and a narrow pass counts the rows per bucket. Only
-rows of the buckets that reach into the quota are kept for ranking, and they are
-ranked within their bucket; no task ever sorts more than one bucket, however
-large a stratum is.
+Every row draws a key from its contents, the seed and, among equal rows, its number;
+a stratum's sample is its q rows with the smallest keys. So the sample doesn't depend
+on how the input is split, and equal rows are drawn one by one. All ranking is done on
+hashes: the key range of each stratum is cut into buckets of about ``rows_per_bucket``
+rows, whose sizes tell which of them reach into the quota, and only those are ranked,
+each by itself. No task ever sorts more than one bucket, however large a stratum is.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import small_side
+from stayflow.workspace import new_work_dir
+
+#: The numbers of equal rows are listed in runs of so many.
+RUN = 10_000
 
 
 def stratified_sample(
@@ -26,39 +30,40 @@ def stratified_sample(
     """Draw exactly ``quota(n)`` rows from each stratum of ``n`` rows.
 
     ``quota`` maps the stratum size column to the number of rows to draw. A null
-    stratum is a stratum of its own. The same seed on the same input draws the
-    same rows.
+    stratum is a stratum of its own. The same seed on the same rows draws the
+    same rows, in whatever order and files they come.
     """
     cols = df.columns
-    keyed = df.withColumn("_u", F.rand(seed))
-    sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = small_side(sizes.select(
-        F.col(stratum).alias("_s"),
-        quota(F.col("_n")).cast("long").alias("_q"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).cast("long").alias("_b"),
+    # Spark's hashes pass over nulls, so where they stand is hashed too.
+    contents = [*cols, F.struct(*(F.col(c).isNull() for c in cols))]
+    hashes = F.struct(*(F.xxhash64(F.lit(seed), F.lit(half), *contents).alias(f"h{half}") for half in (0, 1)))
+    keyed = df.withColumn("_row", hashes)
+    path = new_work_dir(df.sparkSession, "sample")
+    keyed.groupBy(F.col(stratum).alias("_s"), "_row").agg(F.count("*").alias("_copies")).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+
+    size = F.sum("_copies")
+    sizes = small_side(rows.groupBy(F.col("_s").alias("_stratum")).agg(
+        quota(size).cast("long").alias("_q"), F.ceil(size / F.lit(rows_per_bucket)).cast("long").alias("_b")
     ))
-    tagged = keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_s"]), "inner").withColumn(
+    runs = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(RUN))))
+    single = F.explode(F.sequence("_from", F.least(F.col("_from") + RUN - 1, "_copies")))
+    drawn = runs.select("_s", "_row", single.alias("_number")).withColumn("_u", F.xxhash64("_row", "_number") / F.lit(2.0**64) + 0.5)
+    tagged = drawn.join(sizes, F.col("_s").eqNullSafe(F.col("_stratum"))).withColumn(
         "_bucket", F.least(F.floor(F.col("_u") * F.col("_b")), F.col("_b") - 1)
     )
-    # Narrow pass: rows per bucket, and how many rows of the stratum lie in earlier buckets.
-    buckets = tagged.groupBy("_s", "_bucket").agg(F.count(F.lit(1)).alias("_in"), F.first("_q").alias("_q"))
+    # How many rows of the stratum lie in earlier buckets tells which ones reach into the quota.
+    buckets = tagged.groupBy("_s", "_bucket").agg(F.count("*").alias("_in"), F.first("_q").alias("_q"))
     earlier = Window.partitionBy("_s").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_in").over(earlier), F.lit(0))).where(
-        F.col("_before") < F.col("_q")
-    )
-    # Wide pass: only rows of buckets that reach into the quota; each such bucket
-    # holds about rows_per_bucket rows, and only those are ranked.
+    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_in").over(earlier), F.lit(0))).where(F.col("_before") < F.col("_q"))
     reaching = small_side(buckets.select(F.col("_s").alias("_bs"), F.col("_bucket").alias("_bb"), "_before"))
-    candidates = tagged.join(
-        reaching,
-        on=[tagged["_s"].eqNullSafe(F.col("_bs")), tagged["_bucket"] == F.col("_bb")],
-        how="inner",
-    )
-    in_bucket = Window.partitionBy("_s", "_bucket").orderBy("_u")
-    kept = candidates.withColumn("_r", F.row_number().over(in_bucket)).where(
-        F.col("_before") + F.col("_r") <= F.col("_q")
-    )
-    return kept.select(*cols)
+    candidates = tagged.join(reaching, F.col("_s").eqNullSafe(F.col("_bs")) & (F.col("_bucket") == F.col("_bb")))
+    in_bucket = Window.partitionBy("_s", "_bucket").orderBy("_u", "_row", "_number")
+    kept = candidates.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_before") + F.col("_r") <= F.col("_q"))
+
+    times = small_side(kept.groupBy("_row").agg(F.count("*").cast("int").alias("_times")))
+    once = keyed.join(times, "_row").dropDuplicates(["_row"])
+    return once.withColumn("_time", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*cols)
 
 
 def one_percent_with_floor(fraction: float = 0.01, floor: int = 10):

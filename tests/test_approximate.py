@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stayflow.operators import sampling
 from stayflow.operators.sampling import one_percent_with_floor, stratified_sample
 from stayflow.operators.sketches import misra_gries
 from stayflow.plans import approximate as AP
@@ -97,10 +98,19 @@ def test_stratified_sample_exact_sizes(spark, data_root, folder, bucket):
     for c, n in sizes.items():
         assert drawn[c] == max(math.ceil(0.01 * n), min(n, 10))
     again = Counter(tuple(norm(x) for x in r) for r in stratified_sample(
-        searches, "hotel_country", one_percent_with_floor(), 7, rows_per_bucket=bucket).collect())
+        searches.repartition(13, "user_id"), "hotel_country", one_percent_with_floor(), 7, rows_per_bucket=bucket).collect())
     assert again == rows
 
 
+def test_equal_rows_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "RUN", 7)
+    rows = spark.range(2000).select(F.lit(1).alias("s"), F.when(F.col("id") < 1000, F.col("id")).alias("a"), F.lit(None).cast("long").alias("b"))
+    swapped = spark.range(1000).select(F.lit(1).alias("s"), F.lit(None).cast("long").alias("a"), F.col("id").alias("b"))
+    found = stratified_sample(rows.unionByName(swapped), "s", lambda n: n / 10, 3, rows_per_bucket=500).collect()
+    copies = sum(r.a is None and r.b is None for r in found)
+    assert len(found) == 300 and 65 < copies < 135 and len({r for r in found if r.a is not None or r.b is not None}) == 300 - copies
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_reconciliation_matches_python(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
