@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm.frames import fold_of, stored
-from stayflow.llm.words import TextSlice, Words, hash_words, mix, text_slices
+from stayflow.llm.words import SortedHashes, TextSlice, Words, hash_words, mix, text_slices
 from stayflow.sources.tables import read_table
 
 #: Words that are clustered one by one, groups of endings for all others, and classes.
@@ -44,8 +46,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> pa.RecordBatch:
         words, endings = (np.concatenate(x) for x in zip(*waiting))
-        found, first, counts = np.unique(words, return_index=True, return_counts=True)
-        columns = [found.view(np.int64), endings[first], counts]
+        found, counts = np.unique(words, return_counts=True)
+        ending = np.zeros(len(found), np.int64)
+        ending[SortedHashes(found).find(words)[0]] = endings
+        columns = [found.view(np.int64), ending, counts]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "ending", "n"])
 
     for batch in batches:
@@ -78,12 +82,17 @@ class ClassModel:
     distinct: int
     texts: int
 
+    @cached_property
+    def common_places(self) -> SortedHashes:
+        return SortedHashes(self.words)
+
+    @cached_property
+    def single_places(self) -> SortedHashes:
+        return SortedHashes(self.single)
+
     def units(self, texts: TextSlice, words: Words) -> np.ndarray:
-        units = _endings(texts, words) + len(self.single)
-        if len(self.single):
-            at = np.minimum(np.searchsorted(self.single, words.hashes), len(self.single) - 1)
-            units = np.where(self.single[at] == words.hashes, at, units)
-        return units
+        at, found = self.single_places.find(words.hashes)
+        return np.where(found, at, _endings(texts, words) + len(self.single))
 
 
 def _with_ends(units: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
@@ -138,12 +147,18 @@ def _count_steps(texts: DataFrame, model: ClassModel) -> np.ndarray:
     shared, size = texts.sparkSession.sparkContext.broadcast(model), int(model.class_of[-1]) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value, np.zeros(size**2, np.int64)
+        known, table, waiting, waits = shared.value, np.zeros(size**2, np.int64), [], 0
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 words = hash_words(part)
                 classes = _with_ends(known.class_of[known.units(part, words)], words.bounds, size - 1).astype(np.int64)
-                table += np.bincount(classes[:-1] * size + classes[1:], minlength=len(table))
+                waiting.append(classes[:-1] * size + classes[1:])
+                waits += len(waiting[-1])
+                if waits >= COUNTED_TOGETHER:
+                    table += np.bincount(np.concatenate(waiting), minlength=len(table))
+                    waiting, waits = [], 0
+        if waits:
+            table += np.bincount(np.concatenate(waiting), minlength=len(table))
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(table[pairs])], names=["pair", "n"])
 
@@ -159,26 +174,30 @@ def _log_steps(steps: np.ndarray) -> np.ndarray:
 
 def _choose_classes(texts: DataFrame, model: ClassModel, words: np.ndarray) -> pa.Table:
     """The class (``class``) in which each of ``words`` (sorted hashes) is likeliest between its neighbours, by ``place``."""
-    shared, size = texts.sparkSession.sparkContext.broadcast((model, words)), len(model.log_step)
+    size = len(model.log_step)
+    shared = texts.sparkSession.sparkContext.broadcast((model, SortedHashes(words)))
     # Of a word in each class (column): the step from each class before it, then that to each class after it.
     gains = np.concatenate([model.log_step[:, :-1] - model.log_size[:-1], model.log_step[:-1].T])
+    width = len(gains)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each word, with all its neighbours: their side and class, and ``width`` times their number."""
         (known, chosen), waiting, waits = shared.value, [], 0
 
         def counted() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            columns = [found // (2 * size), found % (2 * size), counts]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "side", "n"])
+            places = found // width
+            first = np.flatnonzero(np.diff(places, prepend=-1))
+            sides = pa.ListArray.from_arrays(np.append(first, len(found)).astype(np.int32), counts * width + found % width)
+            return pa.RecordBatch.from_arrays([pa.array(places[first]), sides], names=["place", "sides"])
 
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 found = hash_words(part)
                 row = _with_ends(known.class_of[known.units(part, found)], found.bounds, size - 1).astype(np.int64)
                 at = np.arange(len(found.hashes)) + found.owners() + 1  # in the row, which has an end before each text
-                place = np.minimum(np.searchsorted(chosen, found.hashes), len(chosen) - 1)
-                own = chosen[place] == found.hashes
-                place, at = place[own] * (2 * size), at[own]
+                place, own = chosen.find(found.hashes)
+                place, at = place[own].astype(np.int64) * width, at[own]
                 waiting += [place + row[at - 1], place + size + row[at + 1]]
                 waits += 2 * len(at)
                 if waits >= COUNTED_TOGETHER:
@@ -187,16 +206,37 @@ def _choose_classes(texts: DataFrame, model: ClassModel, words: np.ndarray) -> p
         if waits:
             yield counted()
 
-    def likeliest(column: pa.Array) -> pa.Array:
-        sides = column.flatten()
-        owners = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
-        counts = np.zeros((len(column), 2 * size))
-        counts[owners, sides.field("side").to_numpy()] = sides.field("n").to_numpy()
-        return pa.array((counts @ gains).argmax(axis=1), pa.int32())
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the neighbours of each word, all of whose rows are in one task."""
+        keys, counts, waits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            key, n = np.concatenate(keys), np.concatenate(counts)
+            order = np.argsort(key)
+            key = key[order]
+            first = np.flatnonzero(np.diff(key, prepend=-1))
+            return key[first], np.add.reduceat(n[order], first) if len(first) else n
 
-    sides = texts.mapInArrow(count, "place long, side long, n long").groupBy("place", "side").agg(F.sum("n").alias("n"))
-    sides = sides.groupBy("place").agg(F.collect_list(F.struct("side", "n")).alias("sides"))
-    return sides.select("place", F.arrow_udf(likeliest, "int")("sides").alias("class")).toArrow()
+        for batch in batches:
+            sides = batch.column(1).flatten().to_numpy()
+            lengths = pc.list_value_length(batch.column(1)).to_numpy()
+            keys.append(np.repeat(batch.column(0).to_numpy(), lengths) * width + sides % width)
+            counts.append(sides // width)
+            waits += len(sides)
+            if waits >= max(COUNTED_TOGETHER, len(keys[0])):
+                (key, n), waits = summed(), 0
+                keys, counts = [key], [n]
+        key, n = summed()
+        places, owners = np.unique(key // width, return_inverse=True)
+        for first in range(0, len(places), 10_000):
+            some = slice(*np.searchsorted(owners, [first, first + 10_000]))
+            table = np.zeros((min(10_000, len(places) - first), width))
+            table[owners[some] - first, key[some] % width] = n[some]
+            columns = [pa.array(places[first : first + 10_000]), pa.array((table @ gains).argmax(axis=1), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "class"])
+
+    sides = texts.mapInArrow(count, "place long, sides array<long>").repartition("place")
+    return sides.mapInArrow(likeliest, "place long, class int").toArrow()
 
 
 def fit_class_model(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
@@ -275,17 +315,14 @@ def score_texts(docs: DataFrame, id: str, text: str, model: ClassModel, counts:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def sums(column: pa.Array) -> pa.Array:
-        known, parts, rare_words = shared.value, [], []
+        known, parts, rare_words = shared.value, [], [np.zeros(0, np.int64)]
         for texts in text_slices(column):
             words = hash_words(texts)
             n, owners = len(texts), words.owners()
-            at = np.searchsorted(known.words, words.hashes)
-            at[at == len(known.words)] = 0
-            common = known.words[at] == words.hashes if len(known.words) else np.zeros(len(at), bool)
+            at, common = known.common_places.find(words.hashes)
             logs = np.zeros(len(at))
             logs[common] = np.log10(known.counts[at[common]] + 1)
-            rare = words.hashes[~common].view(np.int64)
-            rare_words += np.split(rare, np.searchsorted(owners[~common], np.arange(1, n)))
+            rare_words.append(words.hashes[~common].view(np.int64))
             classes = known.class_of[known.units(texts, words)]
             row = _with_ends(classes, words.bounds, CLASSES)
             steps = known.log_step[row[:-1], row[1:]]
@@ -294,9 +331,10 @@ def score_texts(docs: DataFrame, id: str, text: str, model: ClassModel, counts:
             log_classes = np.bincount(step_owners, steps, n) - np.bincount(owners, known.log_size[classes], n)
             parts.append((np.diff(words.bounds) + 1, np.bincount(owners[common], minlength=n), np.bincount(owners, logs, n), log_classes))
         columns = [pa.array(np.concatenate(x)) for x in zip(*parts)] or [pa.array([])] * 4
-        return pa.StructArray.from_arrays(
-            [*columns, pa.array(rare_words, pa.list_(pa.int64()))], names=["n_tokens", "n_known", "log_counts", "log_classes", "rare"]
-        )
+        # The words that aren't common are those of the tokens but the end.
+        n_rare = np.concatenate([tokens - 1 - n_common for tokens, n_common, _, _ in parts] or [np.zeros(0, np.int64)])
+        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)).astype(np.int32), np.concatenate(rare_words))
+        return pa.StructArray.from_arrays([*columns, rare], names=["n_tokens", "n_known", "log_counts", "log_classes", "rare"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"), F.arrow_udf(sums, SUMS)(text).alias("s"))
     rows = stored(rows.select("row", "id", "s.*"))

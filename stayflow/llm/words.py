@@ -128,6 +128,29 @@ def hash_words(texts: TextSlice, inside: bytes = BLANK_SEPARATED, fold_case: boo
     return Words(hash_ranges(data, starts, ends), np.searchsorted(starts, texts.bounds), starts, ends)
 
 
+class SortedHashes:
+    """Finds hashes among distinct sorted ones.
+
+    Hashes are spread evenly, so their first bits tell nearly where they stand. That takes the same few steps among
+    millions as among hundreds, where bisection takes more and more.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        self.size, bits = len(hashes), max(len(hashes).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.hashes = np.append(hashes.astype(np.uint64), np.uint64((1 << 64) - 1))
+        self.first = np.searchsorted(self.hashes[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each wanted hash, its place, and whether it is there at all; the place means nothing if not."""
+        at = self.first[wanted >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < wanted[behind]]
+        return at, (self.hashes[at] == wanted) & (at < self.size)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive word hashes."""
     n = len(hashes) - width + 1
