@@ -1,6 +1,6 @@
 import os
 
-from stayflow.plans.conversion import convert_csv_folder, dataset_schemas
+from stayflow.plans.conversion import convert_csv_folder, dataset_schemas, read_csv_inferred
 
 
 def write(path, data: bytes):
@@ -73,3 +73,28 @@ def test_a_failed_copy_does_not_stop_the_others(spark, scratch, monkeypatch):
     write(f"{scratch}/in/x.csv", b"a\n1\n")
     got = statuses(convert_csv_folder(spark, f"file:{scratch}/in", f"file:{scratch}/out"))
     assert got == {"_hidden.csv": ("failed", None, False), "x.csv": ("converted", 1, True)}
+
+
+def test_many_small_files_convert_together_as_each_would_alone(spark, scratch):
+    odd = ["1,234", "1e5", " 12", "5.", "+7", "007", "0x1p3", "NaN", "Inf", "12:30", "2014-02-30", "2014-2-3", "2014-02-28", "2014-02-28 10:00:00",
+           "2014-02-28T10:00:00Z", "TRUE", "12345678901", "123456789012345678901234", "said \"\"hi\"\"", "0.5", "-.5", "1d", "٣", "555-1234", ""]
+    os.makedirs(f"{scratch}/in")
+    values = [(v, w) for i, v in enumerate(odd) for w in (odd[i], odd[(i + 1) % len(odd)], "3")]
+    for i, (v, w) in enumerate(values):
+        with open(f"{scratch}/in/it's 1%20 = {i}.csv", "w", encoding="utf-8") as f:
+            f.write(f'a,"b c",a\n"{v}",x,1\n"{w}","two\nlines",\n')
+    for i in range(len(values), len(values) + 300):
+        values.append((str(i), "1.5"))
+        with open(f"{scratch}/in/it's 1%20 = {i}.csv", "w") as f:
+            f.write(f'a,"b c",a\n"{i}",x,1\n"1.5","two\nlines",\n')
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    for _ in range(2):  # the second run replaces the outputs of the first
+        found = convert_csv_folder(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert jobs() - before < 2 * len(values)
+    assert [(r["status"], r["rows"]) for r in found] == [("converted", 2)] * len(values)
+    for i in range(80):
+        alone = read_csv_inferred(spark, f"{scratch}/in/it's 1%20 = {i}.csv")
+        together = spark.read.parquet(f"{scratch}/out/it's 1%20 = {i}.parquet")
+        assert together.schema == alone.schema, values[i]
+        assert str(together.collect()) == str(alone.collect())
