@@ -62,8 +62,19 @@ def feature_names() -> list[str]:
     return [f"f_{c}" for c in NUMERIC_FEATURES] + ["f_nights", "f_lead_days", "f_distance_known"]
 
 
+#: Training rows that one task keeps in memory and reads again for every tree.
+ROWS_A_TASK = 500_000
+
+
+def training_rows(train: DataFrame) -> DataFrame:
+    """Features and ``label`` of the rows, dealt evenly over as many tasks as hold them, however the table's files are cut."""
+    rows = booking_features(train).select(*feature_names(), F.col("is_booking").cast("double").alias("label"))
+    tasks = -(-train.count() // ROWS_A_TASK)
+    return rows.repartition(max(tasks, train.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else rows
+
+
 def fit_booking_model(train: DataFrame, seed: int = 7) -> PipelineModel:
-    rows = booking_features(train).withColumn("label", F.col("is_booking").cast("double"))
+    rows = training_rows(train)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_names(), outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed),

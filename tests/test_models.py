@@ -62,3 +62,11 @@ def test_recommendations_beat_chance_on_held_out_bookings(spark, data_root):
     clusters = train.select("hotel_cluster").distinct().count()
     chance = users * 5 / clusters
     assert users > 0 and hits >= 1.5 * chance
+
+
+def test_training_rows_are_dealt_by_their_number(spark, sf0001, monkeypatch):
+    rows = read_searches(spark, sf0001).where("is_booking IS NOT NULL").coalesce(1)
+    monkeypatch.setattr(M, "ROWS_A_TASK", 50)
+    dealt = M.training_rows(rows)
+    sizes = dealt.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == rows.count() and max(sizes) <= 60
