@@ -34,6 +34,19 @@ def _before(moments: DataFrame, keys: list[str], totals: dict[str, tuple[Callabl
     return joined.drop("_day", *[f"_{name}" for name in totals])
 
 
+#: A hotel's key in two numbers that are never null, so that hotels with null parts are grouped and joined like all others.
+PACKED_HOTEL = ["_area", "_rest"]
+
+
+def _packed_hotel() -> list[Column]:
+    """Country and market side by side, then the continent with a bit for each part that is null."""
+    part = lambda name: F.coalesce(F.col(name).cast("long"), F.lit(0))
+    continent, country, market = HOTEL_KEY
+    nulls = [F.when(F.col(name).isNull(), 256 << i).otherwise(0) for i, name in enumerate(HOTEL_KEY)]
+    area = F.shiftleft(part(country), 32).bitwiseOR(part(market).bitwiseAND(F.lit(0xFFFFFFFF)))
+    return [area.alias("_area"), (part(continent).bitwiseAND(F.lit(255)) + nulls[0] + nulls[1] + nulls[2]).cast("int").alias("_rest")]
+
+
 def search_history_features(searches: DataFrame) -> DataFrame:
     """Every search of a known user and time, with what the user had done strictly before it.
 
@@ -42,12 +55,11 @@ def search_history_features(searches: DataFrame) -> DataFrame:
     value of its own. Rows at one time don't count for each other, so features never tell what came later.
     """
     rows = searches.where("user_id IS NOT NULL AND date_time IS NOT NULL")
-    # Text, so that hotels with null parts are joined like all others.
-    rows = rows.withColumn("_hotel", F.to_json(F.struct(*HOTEL_KEY)))
-    visits = rows.groupBy("user_id", "_hotel", "date_time").agg(
+    rows = rows.select("*", *_packed_hotel())
+    visits = rows.groupBy("user_id", *PACKED_HOTEL, "date_time").agg(
         F.count("*").alias("n"), F.count_if(F.col("is_booking") == 1).alias("booked")
     )
-    visits = _before(visits, ["user_id", "_hotel"], {"hotel_rows": (F.sum, "n")})
+    visits = _before(visits, ["user_id", *PACKED_HOTEL], {"hotel_rows": (F.sum, "n")})
     moments = visits.groupBy("user_id", "date_time").agg(
         F.sum("n").alias("n"), F.sum("booked").alias("booked"), F.count_if(F.col("hotel_rows") == 0).alias("new_hotels")
     )
@@ -57,7 +69,7 @@ def search_history_features(searches: DataFrame) -> DataFrame:
     }).drop("n", "booked", "new_hotels")
     features = visits.drop("n", "booked").join(moments, ["user_id", "date_time"])
     since = F.unix_seconds("date_time") - F.unix_seconds("last_at")
-    return rows.join(features, ["user_id", "date_time", "_hotel"]).select(
+    return rows.join(features, ["user_id", "date_time", *PACKED_HOTEL]).select(
         *searches.columns, "history_rows", "history_bookings", since.alias("seconds_since_last"), "hotel_rows", "hotels_seen"
     )
 

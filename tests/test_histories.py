@@ -48,3 +48,12 @@ def test_trips_chain_stays_that_share_a_night(spark):
         (0, 2, 1, 1, 9), (2, 4, 1, 1, 8), (5, 10, 3, 2, 3)]
     assert [r.booked_at and r.booked_at.minute for r in found] == [None, 8, 3]
     assert histories.user_trips(searches(spark, rows).where(F.lit(False))).count() == 0
+
+
+def test_packed_hotels_differ_where_hotels_do(spark):
+    parts = [None, 0, 1, -1, 127, -128]
+    hotels = [(a, b, c) for a in parts for b in [*parts, 2**31 - 1, -(2**31)] for c in [*parts, 2**31 - 1, -(2**31)]]
+    rows = spark.createDataFrame(hotels, "hotel_continent tinyint, hotel_country int, hotel_market int")
+    packed = rows.select(*histories._packed_hotel())
+    assert packed.distinct().count() == len(hotels)
+    assert packed.where("_area IS NULL OR _rest IS NULL").count() == 0
