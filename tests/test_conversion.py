@@ -98,3 +98,18 @@ def test_many_small_files_convert_together_as_each_would_alone(spark, scratch):
         together = spark.read.parquet(f"{scratch}/out/it's 1%20 = {i}.parquet")
         assert together.schema == alone.schema, values[i]
         assert str(together.collect()) == str(alone.collect())
+
+
+def test_words_that_hold_nan_or_inf_take_no_jobs_of_their_own(spark, scratch):
+    names = ["Infantes", "Lonan", "San Fernando", "Trueba", "Tinfa", "Ğnan"]  # made up for the test
+    for i in range(60):
+        write(f"{scratch}/in/50%25 {i}.csv", f"id,name,mixed\n{i},{names[i % 6]},1e5\n2,,{names[i % 6]}\n".encode())
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    for _ in range(2):  # the second run replaces the outputs of the first
+        before = jobs()
+        assert {r["rows"] for r in convert_csv_folder(spark, f"{scratch}/in", f"{scratch}/50% out").collect()} == {2}
+        assert jobs() - before < 60
+    assert sorted(os.listdir(f"{scratch}/50% out")) == sorted(f"50%25 {i}.parquet" for i in range(60))
+    for i in range(6):
+        alone, together = read_csv_inferred(spark, f"{scratch}/in/50%25 {i}.csv"), spark.read.parquet(f"{scratch}/50% out/50%25 {i}.parquet")
+        assert together.schema == alone.schema and together.collect() == alone.collect()
