search_history_features: give searches their histories in one shuffle

Symptom: 805 MB were shuffled for 58 MB of searches, which were read five times.
Evidence: The plan had 28 exchanges. Totals by day, hotel and user were each shuffled, joined and shuffled again, though nearly all users have few rows.
Fix: All rows of a user now go to one task, where two windows count what came before. The number of tasks follows the number of rows. Only users with over 100,000 rows are still spread over tasks by day.
Effect: at 1 GB of input CPU 1026 -> 482 s, shuffle 8.41 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 75 MB; at 6 GB of input CPU 4409 -> 1845 s, shuffle 51.19 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 8.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1107 -> 484 s, shuffle 8.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 75 MB.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.time import utc_date
+from stayflow.operators.joins import small_side
 from stayflow.schema import HOTEL_KEY
 from stayflow.sources.tables import read_searches
 from stayflow.workspace import new_work_dir
@@ -34,6 +35,8 @@ def _before(moments: DataFrame, keys: list[str], totals: dict[str, tuple[Callabl
     return joined.drop("_day", *[f"_{name}" for name in totals])
 
 
+FEATURES = ["history_rows", "history_bookings", "last_at", "hotel_rows", "hotels_seen"]
+
 #: A hotel's key in two numbers that are never null, so that hotels with null parts are grouped and joined like all others.
 PACKED_HOTEL = ["_area", "_rest"]
 
@@ -47,14 +50,9 @@ def _packed_hotel() -> list[Column]:
     return [area.alias("_area"), (part(continent).bitwiseAND(F.lit(255)) + nulls[0] + nulls[1] + nulls[2]).cast("int").alias("_rest")]
 
 
-def search_history_features(searches: DataFrame) -> DataFrame:
-    """Every search of a known user and time, with what the user had done strictly before it.
-
-    ``history_rows`` and ``history_bookings`` count the user's earlier rows, ``hotel_rows`` those for the same hotel,
-    ``hotels_seen`` their distinct hotels; ``seconds_since_last`` is null without any. A null part of a hotel's key is a
-    value of its own. Rows at one time don't count for each other, so features never tell what came later.
-    """
-    rows = searches.where("user_id IS NOT NULL AND date_time IS NOT NULL")
+def _day_by_day(rows: DataFrame) -> DataFrame:
+    """The features of ``search_history_features`` for users with so many rows that one task should not hold them all."""
+    columns = rows.columns
     rows = rows.select("*", *_packed_hotel())
     visits = rows.groupBy("user_id", *PACKED_HOTEL, "date_time").agg(
         F.count("*").alias("n"), F.count_if(F.col("is_booking") == 1).alias("booked")
@@ -68,8 +66,44 @@ def search_history_features(searches: DataFrame) -> DataFrame:
         "last_at": (F.max, "date_time"), "hotels_seen": (F.sum, "new_hotels"),
     }).drop("n", "booked", "new_hotels")
     features = visits.drop("n", "booked").join(moments, ["user_id", "date_time"])
+    return rows.join(features, ["user_id", "date_time", *PACKED_HOTEL]).select(*columns, *FEATURES)
+
+
+def _user_by_user(rows: DataFrame, tasks: int) -> DataFrame:
+    """The features of ``search_history_features`` for users whose rows fit in one task: all come from a single shuffle.
+
+    A task sorts its rows by hotel, then by time, so ``tasks`` should leave each of them few enough to hold twice.
+    """
+    by_hotel = Window.partitionBy("user_id", *HOTEL_KEY).orderBy("_at")
+    earlier = Window.partitionBy("user_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    visits = rows.repartition(tasks, "user_id").withColumn("_at", F.unix_micros("date_time")).select(
+        "*", (F.rank().over(by_hotel) - 1).cast("long").alias("hotel_rows"), (F.row_number().over(by_hotel) == 1).alias("_new_hotel")
+    )
+    return visits.select(
+        *rows.columns, F.count("*").over(earlier).alias("history_rows"),
+        F.count_if(F.col("is_booking") == 1).over(earlier).alias("history_bookings"),
+        F.max("date_time").over(earlier).alias("last_at"), "hotel_rows", F.count_if("_new_hotel").over(earlier).alias("hotels_seen"),
+    )
+
+
+def search_history_features(searches: DataFrame, rows_in_task: int = 100_000) -> DataFrame:
+    """Every search of a known user and time, with what the user had done strictly before it.
+
+    ``history_rows`` and ``history_bookings`` count the user's earlier rows, ``hotel_rows`` those for the same hotel,
+    ``hotels_seen`` their distinct hotels; ``seconds_since_last`` is null without any. A null part of a hotel's key is a
+    value of its own. Rows at one time don't count for each other, so features never tell what came later.
+
+    A task gets about ``rows_in_task`` rows, with all rows of each of its users. Only users with more rows than that are
+    spread over tasks by day.
+    """
+    rows = searches.where("user_id IS NOT NULL AND date_time IS NOT NULL")
+    known = Observation()
+    users = rows.groupBy("user_id").count().observe(known, F.sum("count").alias("rows"))
+    busy = small_side(users.where(F.col("count") > rows_in_task).select("user_id"))
+    tasks = (known.get["rows"] or 0) // rows_in_task + 1
+    found = _user_by_user(rows.join(busy, "user_id", "left_anti"), tasks).unionByName(_day_by_day(rows.join(busy, "user_id", "left_semi")))
     since = F.unix_seconds("date_time") - F.unix_seconds("last_at")
-    return rows.join(features, ["user_id", "date_time", *PACKED_HOTEL]).select(
+    return found.select(
         *searches.columns, "history_rows", "history_bookings", since.alias("seconds_since_last"), "hotel_rows", "hotels_seen"
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayflow.plans import histories
+from stayflow.sources.tables import read_searches
 from tests.oracle import assert_same, rows_of_spark
 
 FOLDERS = ["sf0.01", "odd"]
@@ -17,6 +18,35 @@ def test_histories_equal_sql(spark, data_root, folder):
     assert_same(histories.search_history_features_job(spark, tables), tables, histories.SEARCH_HISTORY_FEATURES_SQL)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_histories_of_busy_users_equal_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows = read_searches(spark, tables)
+    per_user = rows.where("user_id IS NOT NULL AND date_time IS NOT NULL").groupBy("user_id").count()
+    assert 0 < per_user.where("count > 5").count() < per_user.count()
+    assert_same(histories.search_history_features(rows, rows_in_task=5), tables, histories.SEARCH_HISTORY_FEATURES_SQL)
+
+
+def test_searches_get_their_histories_in_one_shuffle(spark, sf001):
+    found = histories.search_history_features(read_searches(spark, sf001))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_odd_searches_keep_their_histories(spark):
+    # Made-up rows: without user or time, twice the same, without parts of the hotel's key.
+    at = lambda minute: dt.datetime(2014, 1, 1, 0, minute)
+    rows = [(None, at(0), 1, 1, 1, 1), (1, None, 1, 1, 1, 1), (1, at(1), 1, None, 2, 3), (1, at(1), 1, None, 2, 3),
+            (1, at(2), None, None, 2, 3), (1, at(3), 0, None, None, None), (1, at(4), 0, None, None, None), (2, at(4), 0, None, 2, 3)]
+    table = spark.createDataFrame(rows, "user_id int, date_time timestamp, is_booking int, hotel_continent int, hotel_country int, hotel_market int")
+    for rows_in_task in (1, 100_000):
+        found = histories.search_history_features(table, rows_in_task).orderBy("user_id", "date_time").collect()
+        assert [tuple(r[-5:]) for r in found] == [
+            (0, 0, None, 0, 0), (0, 0, None, 0, 0), (2, 2, 60, 2, 1), (3, 2, 60, 0, 1), (4, 2, 60, 1, 2), (0, 0, None, 0, 0)]
+        assert histories.search_history_features(table.where("user_id IS NULL"), rows_in_task).count() == 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_trips_equal_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
