stream_search_outcomes: read and shuffle the topic once for searches and bookings

Symptom: 166 MB were shuffled for 24 MB of messages, which were read three times.
Evidence: The join's two sides and the searches without a booking each read the topic, dealt out its messages and decoded them. Spark can share that work between equal plans, but their columns and filters differed slightly.
Fix: The three plans are now equal up to the decoding, so the topic is read and dealt out once, and searches are decoded once instead of twice. The columns kept in the stream's state are the same, and a run stopped before this change was resumed after it with the right outcomes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 706 s, shuffle 1.72 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.23 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3048 -> 2152 s, shuffle 10.39 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.38 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 740 -> 686 s, shuffle 1.72 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.23 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -34,13 +34,19 @@ def start_search_outcomes(
     first; readers take the earliest. A record may be late by any time, so the join's state keeps the few columns it
     needs of all searches and bookings, spread over the tasks by user and hotel.
     """
-    rows = typed_messages(source.read_stream(spark), fields=[*SAME, "date_time", "is_booking"]).dropna(subset=[*SAME, "date_time"])
-    searches = rows.where("is_booking = 0").select("partition", "offset", *SAME, F.col("date_time").alias("searched_at"))
+    rows = typed_messages(source.read_stream(spark), fields=[*SAME, "date_time", "is_booking"])
+    # The topic is read once for searches, bookings and outcomes, as long as Spark finds the same columns and filters below
+    # all three. So the decoded rows are dealt by their place, which keeps it for bookings too; nulls are tested as the
+    # join would; and the place of searches gets other names, since both sides of the join can't have the same.
+    rows = rows.where(" AND ".join(f"{c} IS NOT NULL" for c in [*SAME, "date_time"])).repartition("partition", "offset")
+    searches = rows.where("is_booking = 0").select(
+        F.col("partition").alias("_partition"), F.col("offset").alias("_offset"), *SAME, F.col("date_time").alias("searched_at")
+    )
     bookings = rows.where("is_booking = 1").select(*[F.col(c).alias(f"_{c}") for c in SAME], F.col("date_time").alias("booked_at"))
     same = [F.col(c) == F.col(f"_{c}") for c in SAME]
     soon = F.col("booked_at").between(F.col("searched_at"), F.col("searched_at") + F.make_dt_interval(hours=F.lit(hours)))
-    answered = searches.join(bookings, [*same, soon]).select(*OUTCOME_SCHEMA.names)
-    outcomes = searches.withColumn("booked_at", F.lit(None).cast("timestamp")).unionByName(answered)
+    answered = searches.join(bookings, [*same, soon]).select(*searches.columns, "booked_at")
+    outcomes = searches.withColumn("booked_at", F.lit(None).cast("timestamp")).unionByName(answered).toDF(*OUTCOME_SCHEMA.names)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(_first_bookings(batch), epoch_id, path, _first_bookings)

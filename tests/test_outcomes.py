@@ -45,6 +45,30 @@ def test_late_bookings_correct_outcomes_after_a_restart(spark, scratch):
     assert outcomes() == {0: 8, 2: 8, 3: None, 5: 9}
 
 
+def test_searches_and_bookings_come_from_one_read(spark, sf0001, scratch, capfd):
+    source = recorded_topic(sf0001, minPartitions="3")
+    query = start_search_outcomes(spark, source, f"{scratch}/out", f"{scratch}/state", trigger=ONCE_EACH)
+    run_to_end(query)
+    capfd.readouterr()
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and plan.count("FileScan") == 1
+
+
+def test_copies_and_incomplete_records(spark, scratch):
+    # Made-up messages: record 0 comes twice, 2 to 4 lack a part of the key, the user or the time.
+    whole = {"user_id": "1", "date_time": "2014-01-01 10:00:00", "is_booking": "0", "hotel_continent": "1", "hotel_country": "2", "hotel_market": "3"}
+    booked = whole | {"date_time": "2014-01-08 10:00:00", "is_booking": "1"}
+    sent = [(0, whole), (0, whole), (1, booked), (2, whole | {"hotel_market": None}), (3, whole | {"user_id": ""}), (4, whole | {"date_time": "soon"})]
+    rows = [(None, json.dumps(m).encode(), "t", 0, o, None, 0) for o, m in sent]
+    rows += [(None, text, "t", 0, 9, None, 0) for text in (None, b"", b"[]")]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/in")
+    source = TopicSource(topic="t", recorded_path=f"{scratch}/in")
+    run_to_end(start_search_outcomes(spark, source, f"{scratch}/out", f"{scratch}/state", trigger=ONCE_EACH))
+    found = read_search_outcomes(spark, f"{scratch}/out").collect()
+    assert [(r.offset, r.searched_at.day, r.booked_at.day) for r in found] == [(0, 1, 8)]
+
+
 def test_documents_have_their_destination(spark, sf001, scratch):
     typed = typed_messages(recorded_topic(sf001).read(spark))
     some = typed.select("srch_destination_id").dropna().distinct().where("srch_destination_id % 2 = 0")
