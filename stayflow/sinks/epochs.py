stream_index_with_destinations: find the last write of each document in one shuffle

Symptom: 149 MB were shuffled for 24 MB of messages, half of it only to read the index back.
Evidence: To find the last batch that wrote a document, all documents were grouped by id, joined with the result and shuffled once more to drop repeated ids.
Fix: A window over the id finds the last batch, and repeated ids are dropped in the same task. Other indexes and stream outputs are read and merged the same way.
Effect: at 1 GB of input CPU 782 -> 681 s, shuffle 1.41 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 226 -> 109 MB; at 6 GB of input CPU 2404 -> 2140 s, shuffle 8.61 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.20 GB, longest task 101 -> 96 s, peak JVM execution memory of a task 352 -> 151 MB; with hot keys, at 1 GB of input CPU 693 -> 630 s, shuffle 1.41 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 226 -> 109 MB.

@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,9 +95,8 @@ def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """Of several batches, keep per key the rows of the last one that has any (null keys are equal to each other)."""
 
     def keep(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*keys).agg(F.max(EPOCH).alias("_latest"))
-        same = [rows[k].eqNullSafe(latest[k]) for k in keys] + [rows[EPOCH] == latest["_latest"]]
-        return rows.join(latest, same, "left_semi")
+        latest = F.max(EPOCH).over(Window.partitionBy(*keys))
+        return rows.withColumn("_latest", latest).where(F.col(EPOCH) == F.col("_latest")).drop("_latest")
 
     return keep
 

@@ -74,6 +74,25 @@ def test_merged_parts_read_alike(spark, scratch, monkeypatch):
     assert Counter(map(tuple, latest)) == Counter({k: (k, v) for k, v in given}.values())
 
 
+def test_the_latest_batch_of_a_key_keeps_all_its_rows(spark, scratch):
+    batches = [[(1, "a"), (None, "b"), (2, "c")], [(1, "d"), (1, "d"), (1, None)], [(None, "e"), (None, "f")]]
+    for i, batch in enumerate(batches):
+        write_epoch(rows(spark, *batch), i, f"{scratch}/out")
+    found = read_latest(spark, f"{scratch}/out", SCHEMA, ["k"])
+    assert Counter(map(tuple, found.collect())) == Counter([(2, "c"), *batches[1], *batches[2]])
+    assert read_latest(spark, f"{scratch}/none", SCHEMA, ["k"]).count() == 0
+
+
+def test_documents_are_shuffled_once_to_find_the_last_of_each_id(spark, scratch):
+    sink = IndexSink(root=scratch)
+    for text in ("first", "last"):
+        sink.write_batch(rows(spark, (1, text)), -1, "index", id_column="k")
+    found = sink.read(spark, "index", T.StructType(SCHEMA.fields[1:]))
+    assert [r.v for r in found.collect()] == ["last"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_an_index_keeps_documents_without_ids_and_the_last_of_each_id(spark, scratch, monkeypatch):
     monkeypatch.setattr(epochs, "MERGED_PARTS", 2)
     sink = IndexSink(root=scratch)
